@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from logweave.operators.text import (register_lower_case_function, sum_by_key, tokenize,
                                      with_lower_case, word_count)
+from logweave.operators.ordering import with_position
 from logweave.session import read_table
-from logweave.sources.text import lines_of
+from logweave.sinks.kv import write_hash_sorted
+from logweave.sources.text import lines_of, read_files
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +77,47 @@ def student_table_scan(spark: SparkSession, folder: str) -> DataFrame:
     table = spark.table(view)
     first = table.columns[0]
     return table.select(F.col(first).cast("int").alias("id"), F.col("name"))
+
+
+def _count_lines(counts: DataFrame) -> DataFrame:
+    return counts.select(F.concat_ws("\t", F.col("word"), F.col("count").cast("string")).alias("value"))
+
+
+def read_word_counts(spark: SparkSession, out_folder: str) -> DataFrame:
+    """Parse ``word TAB count`` lines back; the count follows the last tab (words may hold tabs)."""
+    lines = spark.read.text(out_folder)
+    parsed = F.regexp_extract(F.col("value"), r"(?s)^(.*)\t([0-9]+)$", 1)
+    count = F.regexp_extract(F.col("value"), r"(?s)^(.*)\t([0-9]+)$", 2)
+    return lines.select(parsed.alias("word"), count.cast("bigint").alias("count"))
+
+
+def word_count_folder(spark: SparkSession, in_folder: str, out_folder: str, mode: str = "space",
+                      if_exists: str = "overwrite") -> DataFrame:
+    """Count the words of every file under ``in_folder`` and write ``word TAB count`` lines.
+
+    Files are read whole and split into lines (LF, CR or CRLF).  ``if_exists`` is
+    ``overwrite`` (replace the output folder) or ``errorifexists``.  Returns the
+    counts read back from the written files.
+    """
+    files = read_files(spark, in_folder)
+    counts = word_count(files, "body", mode, whole_text=True)
+    _count_lines(counts).write.mode(if_exists).text(out_folder)
+    return read_word_counts(spark, out_folder)
+
+
+def word_count_folder_sorted(spark: SparkSession, in_folder: str, out_folder: str, n: int = 4,
+                             mode: str = "whitespace") -> DataFrame:
+    """Count words under ``in_folder`` into ``n`` word-sorted ``word TAB count`` files.
+
+    Each word goes to the file of its hash bucket; an existing output folder is
+    an error.  Returns ``(word, count, bucket, pos)`` with ``pos`` the word's
+    1-based place in its file.
+    """
+    files = read_files(spark, in_folder)
+    counts = word_count(files, "body", mode, whole_text=True)
+    write_hash_sorted(counts, out_folder, "word", n,
+                      F.concat_ws("\t", F.col("word"), F.col("count").cast("string")), mode="errorifexists")
+    bucketed = read_word_counts(spark, out_folder).withColumn(
+        "bucket", F.pmod(F.hash(F.col("word")), F.lit(n)).cast("int"))
+    placed = with_position(bucketed, [F.col("word")], groups=["bucket"], name="_p")
+    return placed.select("word", "count", "bucket", (F.col("_p") + 1).alias("pos"))
