@@ -10,7 +10,52 @@ from __future__ import annotations
 from importlib import resources
 
 # Job name -> SQL file (in this folder) that computes the same rows.
-SQL_FILES: dict[str, str] = {}
+SQL_FILES: dict[str, str] = {
+    "read_lines": "text_lines.sql",
+    "tokenize_space": "space_tokens.sql",
+    "tokenize_whitespace": "whitespace_tokens.sql",
+    "word_count_space_files": "space_word_count.sql",
+    "word_count_stream": "whitespace_word_count.sql",
+    "word_count_access_lines": "log_line_word_count.sql",
+    "sum_bytes_by_vhost": "bytes_by_vhost.sql",
+    "sum_bytes_by_vhost_stream": "bytes_by_vhost.sql",
+    "student_table_scan": "student_scan.sql",
+    "generate_rows_last": "generation_skeleton_last.sql",
+    "generate_rows_drop": "generation_skeleton_drop.sql",
+    "write_kv_text": "kv_lines.sql",
+    "write_kv_gzip": "kv_lines.sql",
+    "write_routed_by_vhost": "kv_lines_by_vhost.sql",
+    "access_records_stream_sink": "kv_lines_by_vhost.sql",
+    "routed_gzip_by_day": "kv_lines_by_day.sql",
+    "sort_records_by_key": "records_key_rank.sql",
+    "write_single_sorted_file": "kv_lines_key_rank.sql",
+    "basket_pairs": "basket_pairs.sql",
+    "basket_triples": "basket_triples.sql",
+    "basket_pair_counts": "basket_pair_counts.sql",
+    "expand_keypad_codes": "keypad_spellings.sql",
+    "keypad_dictionary_words": "keypad_words.sql",
+    "dict_domain_insensitive": "languages_domain.sql",
+    "dict_domain_sensitive": "lastnames_domain.sql",
+    "dict_domain_englishwords": "englishwords_domain.sql",
+    "dict_neighbours": "languages_neighbours.sql",
+    "dict_slice": "languages_slice.sql",
+    "dict_head": "colors_head.sql",
+    "dict_lookup": "states_lookup.sql",
+    "corpus_word_domain": "corpus_domain.sql",
+    "dict_load_lists": "first_load_lists.sql",
+    "dict_registry_upsert": "registry_upsert.sql",
+    "dictionary_init_registry": "registry_replay.sql",
+    "dict_words_refresh_count": "words_refresh_count.sql",
+    "dict_words_refresh_content": "words_refresh_content.sql",
+    "profile_columns_students": "students_profile.sql",
+    "partition_load_skip": "first_batch_per_partition.sql",
+    "partition_load_replace": "last_batch_per_partition.sql",
+    "partition_load_error": "batches_before_clash.sql",
+    "partition_load_stream": "log_table.sql",
+    "scan_partitions_by_spec": "partitions_of_day.sql",
+    "scan_partitions_by_names": "named_partitions.sql",
+    "scan_partitions_by_filter": "filtered_partitions.sql",
+}
 
 
 def load_sql(file_name: str) -> str:
