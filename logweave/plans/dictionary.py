@@ -40,6 +40,8 @@ def load_lists(spark: SparkSession, folder: str, load_id: int = 1, out_folder: s
     if out_folder:
         manifest.write.mode("overwrite").parquet(f"{out_folder}/registry")
         joined.select("name", "line_no", "word").write.mode("overwrite").parquet(f"{out_folder}/words")
+        lists_without_lines(manifest, _lines(spark, folder).where(F.col("load_id") == load_id)) \
+            .write.mode("overwrite").parquet(f"{out_folder}/lists_without_lines")
     return joined.select(*REGISTRY_COLUMNS, "line_no", "word")
 
 
@@ -62,7 +64,8 @@ def dict_registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return DD.upsert_registry(current, incoming).select(*REGISTRY_COLUMNS, "source")
 
 
-def replay_registry(spark: SparkSession, manifest: DataFrame, out_folder: str) -> DataFrame:
+def replay_registry(spark: SparkSession, manifest: DataFrame, out_folder: str,
+                    lines: DataFrame | None = None) -> DataFrame:
     """Apply every manifest load in ascending order; the registry is written after each load.
 
     Result: ``(name, code, tag, vtype, case_flag, first_load, last_load)``.  The
@@ -88,12 +91,15 @@ def replay_registry(spark: SparkSession, manifest: DataFrame, out_folder: str) -
         path = f"{out_folder}/registry/load={load}"
         step.write.mode("overwrite").parquet(path)
         registry = spark.read.parquet(path)
+    if lines is not None:
+        lists_without_lines(registry, lines).write.mode("overwrite").parquet(f"{out_folder}/lists_without_lines")
     return registry
 
 
 def dictionary_init_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Registry after replaying every manifest load in order."""
-    return replay_registry(spark, _manifest(spark, folder), work_dir(spark, "dict-registry"))
+    return replay_registry(spark, _manifest(spark, folder), work_dir(spark, "dict-registry"),
+                           _lines(spark, folder))
 
 
 def replay_words(spark: SparkSession, manifest: DataFrame, lines: DataFrame, out_folder: str,
