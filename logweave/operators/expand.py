@@ -55,35 +55,27 @@ def _letters_map() -> Column:
     return F.create_map(*[x for d, letters in KEYPAD.items() for x in (F.lit(d), F.lit(letters))])
 
 
-def spelling_count(code: Column) -> Column:
-    """Number of spellings of a valid code (1 for the empty code)."""
-    sizes = F.transform(F.split(code, ""), lambda d: F.length(F.try_element_at(_letters_map(), d)))
-    return F.when(code == "", F.lit(1).cast("bigint")).otherwise(
-        F.aggregate(sizes, F.lit(1).cast("bigint"), lambda acc, n: acc * n))
-
-
-def spelling_at(code: Column, pos: Column) -> Column:
-    """The spelling at 0-based position ``pos``, first letter varying fastest."""
-    digits = F.split(code, "")
-    letters = F.transform(digits, lambda d: F.try_element_at(_letters_map(), d))
-    sizes = F.transform(letters, lambda s: F.length(s).cast("bigint"))
-    chars = F.transform(letters, lambda s, i: F.substr(
-        s,
-        (F.pmod(F.floor(pos / F.aggregate(F.slice(sizes, 1, i), F.lit(1).cast("bigint"), lambda a, x: a * x)),
-                F.length(s)) + 1).cast("int"),
-        F.lit(1)))
-    return F.when(code == "", F.lit("")).otherwise(F.array_join(chars, ""))
-
-
 def expand_codes(df: DataFrame, code: str = "code") -> DataFrame:
     """One row per spelling of every valid code: ``(*df columns, pos, spelling)``.
 
     Null codes give nothing; codes with characters other than 2-9 are left out
-    (see :func:`rejected_codes`).  The empty code gives one empty spelling.
+    (see :func:`rejected_codes`).  The empty code gives one empty spelling.  Each
+    code's letters and place values are computed once, before its spellings are
+    made, so a spelling costs one division and one substring per digit.
     """
     ok = df.where(F.col(code).isNotNull() & valid_code(F.col(code)))
-    rows = expand_rows(ok, spelling_count(F.col(code)), name="pos")
-    return rows.withColumn("spelling", spelling_at(F.col(code), F.col("pos")))
+    letters = F.transform(F.split(F.col(code), ""), lambda d: F.try_element_at(_letters_map(), d))
+    prepared = ok.withColumn("_letters", F.when(F.col(code) == "", F.array().cast("array<string>"))
+                             .otherwise(letters))
+    sizes = F.transform(F.col("_letters"), lambda s: F.length(s).cast("bigint"))
+    prepared = prepared.withColumn("_place", F.transform(
+        F.col("_letters"),
+        lambda s, i: F.aggregate(F.slice(sizes, 1, i), F.lit(1).cast("bigint"), lambda a, x: a * x)))
+    count = F.aggregate(sizes, F.lit(1).cast("bigint"), lambda a, x: a * x)
+    rows = expand_rows(prepared, count, name="pos")
+    chars = F.transform(F.col("_letters"), lambda s, i: F.substr(
+        s, (F.pmod(F.floor(F.col("pos") / F.get(F.col("_place"), i)), F.length(s)) + 1).cast("int"), F.lit(1)))
+    return rows.withColumn("spelling", F.array_join(chars, "")).drop("_letters", "_place")
 
 
 def rejected_codes(df: DataFrame, code: str = "code") -> DataFrame:
