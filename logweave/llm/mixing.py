@@ -45,7 +45,8 @@ def repetition_rates(docs: DataFrame, source_col: str = "source", weights: dict[
     """One row per source: ``_source``, ``rows`` and ``rate``, the mean number of copies of its documents.
 
     ``weights`` gives shares by source name (None: the null source); sources without one are left out of
-    the mixture.  Without ``weights``, shares are proportional to source size to the power SIZE_EXPONENT.
+    the mixture, and weights of absent sources are ignored.  Without ``weights``, shares are proportional to
+    source size to the power SIZE_EXPONENT.
     ``total`` is the expected row count of the mixture, by default that of ``docs``.
     """
     sizes = docs.groupBy(F.col(source_col).cast("string").alias("_source")).agg(F.count(F.lit(1)).alias("rows"))

@@ -42,8 +42,8 @@ def _ranked(rows: DataFrame, group: list[str], position: str, order: list[str],
 def interleave(rows: DataFrame, id_col: str, source_col: str, shards: int = SHARDS, seed: int = 0) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 within the shard) to every row.
 
-    Shard sizes differ by one row at most, and so do the counts of any source in two shards, up to ties at
-    the cuts.  Null sources form a source of their own; null and repeated ids keep their rows, in an
+    Shard sizes differ by one row at most.  The counts of a source in two shards differ by fewer rows than there
+    are sources.  Null sources form a source of their own; null and repeated ids keep their rows, in an
     arbitrary order among equal ids.  An empty table stays empty.  Columns of ``rows`` keep their names;
     they should be few and narrow, since every row is shuffled twice.
     """

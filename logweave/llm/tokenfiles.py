@@ -37,12 +37,15 @@ LEAST_GAIN = 0.01
 #: A round replaces pairs down to this part of its most frequent pair's count.
 COUNT_RANGE = 16
 HASH_BITS = 18
+#: Reading tasks at most; each has a block if there are fewer.
+LARGEST_SPREAD = 20_000
 
 
 def _frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs to replace in this round, most frequent first; their places; and the pair number of each place.
 
-    Counts by hash rule out most places cheaply; only the rest are counted exactly.
+    Counts by hash rule out most places cheaply; only the rest are counted exactly.  Pairs of similar counts are
+    ordered at random, so that in a long passage that repeats as a whole every third pair or so can win.
     """
     codes = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
     hashes = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
@@ -50,7 +53,8 @@ def _frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     least = max(LEAST_COUNT, int(rough.max()) // COUNT_RANGE)
     places = np.flatnonzero((rough >= least)[hashes])
     pairs, number, counts = np.unique(codes[places], return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")[:int((counts >= least).sum())]
+    order = np.lexsort((pairs * np.uint64(0xD6E8FEB86659FD93), -np.log2(counts).astype(np.int64)))
+    order = order[counts[order] >= least]
     rank = np.full(len(pairs), -1)
     rank[order] = np.arange(len(order))
     chosen = rank[number] >= 0
@@ -227,8 +231,7 @@ def read_token_files(blocks: DataFrame) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(block.all_ids().view(np.int32)))],
                     ["doc_id", "start", "ids"])
 
-    spread = blocks.withColumn("_place", F.xxhash64("path", "offset")).repartition("_place").drop("_place")
-    return spread.mapInArrow(run, "doc_id bigint, start bigint, ids array<int>")
+    return blocks.repartition(min(max(blocks.count(), 1), LARGEST_SPREAD)).mapInArrow(run, "doc_id bigint, start bigint, ids array<int>")
 
 
 def checksums(documents: DataFrame) -> DataFrame:
