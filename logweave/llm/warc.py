@@ -31,6 +31,8 @@ READ_BYTES = 1 << 20
 SPLIT_BYTES = 16 << 20
 #: A file is closed and a new one begun when it has reached this size.
 FILE_BYTES = 1 << 30
+#: Reading tasks at most; each has a split if there are fewer.
+LARGEST_SPREAD = 20_000
 URN = "urn:record:"
 RECORDS = ("record_id string, record_type string, target_uri string, refers_to string, payload_bytes bigint, "
            "payload_digest string, payload binary")
@@ -177,8 +179,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", uri_c
 def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """All records of the archives listed in ``files`` (``path``, ``size``), read in splits of bounded size."""
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes).cast("long"))
-    ranges = (files.select("path", F.explode(starts).alias("start"))
-              .withColumn("_place", F.xxhash64("path", "start")).repartition("_place"))
+    ranges = files.select("path", F.explode(starts).alias("start"))
+    ranges = ranges.repartition(min(max(ranges.count(), 1), LARGEST_SPREAD))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in RECORDS.split(", ")]
