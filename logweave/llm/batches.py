@@ -12,6 +12,11 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 
 
+def release_memory() -> None:
+    """Give back what Arrow holds but no longer uses; worker processes live on after a task and share a limit."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose ``column`` holds about ``limit`` bytes; empty batches vanish."""
     for batch in batches:
@@ -25,6 +30,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    release_memory()
 
 
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:

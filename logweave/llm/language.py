@@ -79,7 +79,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
         "_text is not null and _lang is not null")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "_text"):
+        for part in slices(batches, "_text", 1 << 19):
             names = np.array(part.column("_lang").to_pylist(), object)
             documents = np.array(texts(part, "_text"), object)
             for name in np.unique(names):
@@ -161,7 +161,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         labels = np.array([*model.languages, UNDETERMINED], object)
-        for part in slices(batches, "_text"):
+        for part in slices(batches, "_text", 1 << 19):
             shares, _ = infer(model, texts(part, "_text"))
             known = shares.any(axis=1) if len(model.languages) else np.zeros(len(shares), bool)
             top = np.where(known, shares.argmax(axis=1) if len(model.languages) else 0, len(labels) - 1)

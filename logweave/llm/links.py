@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.batches import release_memory
+
 
 def in_block_pairs(members: DataFrame, group: str, node: str, size: Column, block_rows: int) -> DataFrame:
     """Deal out the rows of every group so that any two of them meet in exactly one place of bounded size.
@@ -44,6 +46,8 @@ def whole_groups(batches: Iterator[pa.RecordBatch], least_rows: int = 4096) -> I
             held, rows = [batch.slice(begin)], batch.num_rows - begin
     if held:
         yield pa.Table.from_batches(held)
+    held = []
+    release_memory()
 
 
 def bounds(places: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.batches import ragged
+from logweave.llm.batches import ragged, release_memory
 from logweave.llm.links import bounds
 from logweave.session import read_table
 
@@ -33,6 +33,8 @@ GRAM = 32
 PART_BYTES = 8 << 20
 #: Bytes that the search for anchors looks at in one step.
 STEP_BYTES = 1 << 18
+#: Suffixes with shared grams whose strings are compared in one step, unless one gram has more.
+COMPARED = 1 << 12
 #: Rows with equal ids are told apart in the upper bits of a position.
 COPY_BITS = 40
 
@@ -54,8 +56,8 @@ class StringHashes:
 
     def __call__(self, data: np.ndarray, length: int) -> np.ndarray:
         if len(data) > len(self.up):
-            self.up = _progression(_FACTOR, 2 * len(data))
-            self.down = _progression(pow(_FACTOR, -1, 2**64), 2 * len(data))
+            self.up = _progression(_FACTOR, len(data))
+            self.down = _progression(pow(_FACTOR, -1, 2**64), len(data))
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_CODES[data] * self.up[:len(data)], out=sums[1:])
         hashes = sums[length:] - sums[:-length]
@@ -118,6 +120,7 @@ def anchors(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
 
 def _ordered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Ids, copy numbers of equal ids, and texts of a part, by id and text."""
+    release_memory()
     ids, texts = table.column("_id").to_pylist(), [t or b"" for t in table.column("_text").to_pylist()]
     order = sorted(range(len(ids)), key=lambda i: (ids[i], texts[i]))
     ids = np.array([ids[i] for i in order], np.int64)
@@ -289,6 +292,7 @@ SPANS = "_id bigint, place bigint, strings int"
 
 def _merge(table: pa.Table) -> pa.Table:
     """Covered strings among the suffixes of one merging task: their document, first place and number."""
+    release_memory()
     runs = [_decoded(*row) for row in zip(*(table.column(c).to_pylist() for c in ("shared", "sizes", "tails")), strict=True)]
     counts, ids, places = ([np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
                            for name, kind in (("counts", "<u4"), ("ids", "<i8"), ("places", "<i8")))
@@ -325,7 +329,7 @@ def _merge(table: pa.Table) -> pa.Table:
     low = 0
     while low < len(edges) - 1:
         high = low + 1
-        while high < len(edges) - 1 and edges[high + 1] - edges[low] < 1 << 15:
+        while high < len(edges) - 1 and edges[high + 1] - edges[low] < COMPARED:
             high += 1
         found.append(_covered_strings(mixed[edges[low]:edges[high]], keys, before, strings, family,
                                       ids[earliest], places[earliest]))
