@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def utc_wall_clock(ts: Column) -> Column:
-    """The UTC wall-clock reading of an instant, as TIMESTAMP_NTZ."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    """The UTC wall-clock reading of an instant, as TIMESTAMP_NTZ.
+
+    It is counted from the epoch, since local wall time is ambiguous when summer time ends.
+    """
+    seconds = (F.unix_micros(ts.cast("timestamp")) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_text(ts: Column, pattern: str) -> Column:

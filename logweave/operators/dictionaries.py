@@ -93,13 +93,18 @@ def with_neighbours(domain: DataFrame) -> DataFrame:
             .drop("_pi", "_ni"))
 
 
-def slice_domain(domain: DataFrame, lower: str, upper: str, step: int = 1) -> DataFrame:
+def slice_domain(domain: DataFrame, lower: str, upper: str, step: int = 1,
+                 case_sensitive: bool = True) -> DataFrame:
     """Entries whose comparison word lies in ``[lower, upper]``, then every ``step``-th from the first.
 
     Returns ``(idx, domain_idx, word)`` with ``idx`` 0-based within the slice.  The
     range is on the domain's own order key, so the matches are one contiguous run
-    and a match's place in the slice is its distance from the first match.
+    and a match's place in the slice is its distance from the first match.  For a
+    domain built without regard to case, pass ``case_sensitive=False``: the bounds
+    then ignore case too.
     """
+    if not case_sensitive:
+        lower, upper = lower.lower(), upper.lower()
     if step < 1:
         raise ValueError("step must be at least 1")
     if upper < lower:

@@ -47,7 +47,7 @@ def pair_counts(df: DataFrame, group: str, item: str) -> DataFrame:
 
 
 def valid_code(code: Column, allow_empty: bool = True) -> Column:
-    pattern = r"^[2-9]*$" if allow_empty else r"^[2-9]+$"
+    pattern = r"^[2-9]*\z" if allow_empty else r"^[2-9]+\z"  # $ would also match before a final line break
     return code.rlike(pattern)
 
 
@@ -87,7 +87,7 @@ def keypad_code_of(word: Column) -> Column:
     """The digit code that spells a lower-case a-z word (null for other words)."""
     digits = "".join(d * len(letters) for d, letters in KEYPAD.items())
     alphabet = "".join(KEYPAD.values())
-    return F.when(word.rlike(r"^[a-z]+$"), F.translate(word, alphabet, digits))
+    return F.when(word.rlike(r"^[a-z]+\z"), F.translate(word, alphabet, digits))
 
 
 def codes_spelling_words(codes: DataFrame, words: DataFrame, code: str = "code", word: str = "word") -> DataFrame:

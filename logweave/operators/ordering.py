@@ -3,7 +3,7 @@
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one task.
 These helpers range-partition the rows instead, number or sum them inside each
 partition, and add per-partition offsets from a table with one row per
-partition (and group), which is tiny and broadcast.  Hot sort keys are split
+partition (and group), which Spark broadcasts if its size allows.  Hot sort keys are split
 across partitions when the caller adds a tiebreak column to the order.
 """
 
@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from logweave.session import checkpoint_root
 
 LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
-OFFSET_BROADCAST_ROWS = 1_000_000
-# Below this many rows (checked with a count) a window per group numbers the rows directly.
-SMALL_INPUT_ROWS = 1_000_000
 
 
 def _as_cols(cols: Sequence) -> list[Column]:
@@ -35,10 +32,8 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 def _join_offsets(ranged: DataFrame, offsets: DataFrame, keys: list[str]) -> DataFrame:
     renamed = offsets.select(*[F.col(c).alias(f"_o{c}") if c in keys else F.col(c)
                                for c in offsets.columns])
-    size = renamed.count()
-    small = F.broadcast(renamed) if size <= OFFSET_BROADCAST_ROWS else renamed
     cond = [F.col(k).eqNullSafe(F.col(f"_o{k}")) for k in keys]
-    return ranged.join(small, cond, "inner").drop(*[f"_o{k}" for k in keys])
+    return ranged.join(renamed, cond, "inner").drop(*[f"_o{k}" for k in keys])
 
 
 def with_position(df: DataFrame, order: Sequence, groups: Sequence[str] = (),
@@ -50,9 +45,6 @@ def with_position(df: DataFrame, order: Sequence, groups: Sequence[str] = (),
     checkpointed once, so both uses of them see the same partitioning.
     """
     group_cols = list(groups)
-    if df.count() <= SMALL_INPUT_ROWS:
-        numbering = Window.partitionBy(*group_cols).orderBy(*_as_cols(order))
-        return df.withColumn(name, (F.row_number().over(numbering) - 1).cast("bigint"))
     checkpoint_root(df.sparkSession)
     n = _partitions(df, partitions)
     keys = [*_as_cols(group_cols), *_as_cols(order)]
@@ -84,10 +76,6 @@ def with_running_total(df: DataFrame, order: Sequence, weight: str, groups: Sequ
     """
     group_cols = list(groups)
     order_cols = _as_cols(order)
-    if df.count() <= SMALL_INPUT_ROWS:
-        earlier_rows = Window.partitionBy(*group_cols).orderBy(*order_cols) \
-            .rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(name, F.coalesce(F.sum(weight).over(earlier_rows), F.lit(0)).cast("bigint"))
     checkpoint_root(df.sparkSession)
     n = _partitions(df, partitions)
     keys = [*_as_cols(group_cols), *order_cols]

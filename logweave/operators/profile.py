@@ -22,6 +22,7 @@ from logweave.functions.timefmt import micros_text
 
 SKETCH_LG_K = 14  # relative standard error about 0.8%
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 
 
 def _text(value: Column, dtype: T.DataType) -> Column:
@@ -42,7 +43,7 @@ def _columns(df: DataFrame, cols) -> list[T.StructField]:
 
 def profile(df: DataFrame, cols=None, groups=(), sketches: bool = False) -> DataFrame:
     """Statistics per column (and group): ``(*groups, column_name, row_count, null_count,
-    distinct_count, min_value, max_value, total_length, max_length[, min_int, max_int, sketch])``."""
+    distinct_count, min_value, max_value, total_length, max_length[, min_int, max_int, min_real, max_real, sketch])``."""
     fields = _columns(df, cols)
     group_cols = list(groups)
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -57,7 +58,7 @@ def profile(df: DataFrame, cols=None, groups=(), sketches: bool = False) -> Data
     structs = []
     for i, f in enumerate(fields):
         is_str = isinstance(f.dataType, T.StringType)
-        is_int = isinstance(f.dataType, INTEGRAL)
+        is_int, is_real = isinstance(f.dataType, INTEGRAL), isinstance(f.dataType, FRACTIONAL)
         parts = [
             F.lit(f.name).alias("column_name"),
             F.col("_rows").alias("row_count"),
@@ -71,6 +72,8 @@ def profile(df: DataFrame, cols=None, groups=(), sketches: bool = False) -> Data
             parts += [
                 (F.col(f"_min{i}").cast("bigint") if is_int else F.lit(None).cast("bigint")).alias("min_int"),
                 (F.col(f"_max{i}").cast("bigint") if is_int else F.lit(None).cast("bigint")).alias("max_int"),
+                (F.col(f"_min{i}").cast("double") if is_real else F.lit(None).cast("double")).alias("min_real"),
+                (F.col(f"_max{i}").cast("double") if is_real else F.lit(None).cast("double")).alias("max_real"),
                 F.col(f"_sk{i}").alias("sketch"),
             ]
         structs.append(F.struct(*parts))
@@ -80,12 +83,15 @@ def profile(df: DataFrame, cols=None, groups=(), sketches: bool = False) -> Data
         .withColumn("column_name", F.lit(f.name))
         for f in fields
     ])
-    out = long.join(distinct, [*group_cols, "column_name"], "left") \
+    keys = [*group_cols, "column_name"]  # group values can be null
+    named = distinct.select(*[F.col(k).alias(f"_d{i}") for i, k in enumerate(keys)], "distinct_count")
+    matching = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_d{i}")) for i, k in enumerate(keys)])
+    out = long.join(named, matching, "left") \
         .withColumn("distinct_count", F.coalesce("distinct_count", F.lit(0)).cast("bigint"))
     order = [*group_cols, "column_name", "row_count", "null_count", "distinct_count", "min_value", "max_value",
              "total_length", "max_length"]
     if sketches:
-        order += ["min_int", "max_int", "sketch"]
+        order += ["min_int", "max_int", "min_real", "max_real", "sketch"]
     return out.select(*order)
 
 
@@ -94,15 +100,15 @@ def merge_profiles(partition_profile: DataFrame) -> DataFrame:
 
     Sums for counts and lengths, extremes for minimum, maximum and longest
     length, and a union of the distinct-value sketches for ``distinct_estimate``.
-    Integer extremes are compared as numbers, other values as their text, whose
+    Extremes of numbers are compared as numbers, other values as their text, whose
     order matches (timestamps are zero-padded, strings compare by UTF-8 bytes).
     """
     return partition_profile.groupBy("column_name").agg(
         F.sum("row_count").cast("bigint").alias("row_count"),
         F.sum("null_count").cast("bigint").alias("null_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("distinct_estimate"),
-        F.coalesce(F.min("min_int").cast("string"), F.min("min_value")).alias("min_value"),
-        F.coalesce(F.max("max_int").cast("string"), F.max("max_value")).alias("max_value"),
+        F.coalesce(F.min("min_int").cast("string"), F.min_by("min_value", "min_real"), F.min("min_value")).alias("min_value"),
+        F.coalesce(F.max("max_int").cast("string"), F.max_by("max_value", "max_real"), F.max("max_value")).alias("max_value"),
         F.sum("total_length").cast("bigint").alias("total_length"),
         F.max("max_length").cast("bigint").alias("max_length"),
     )

@@ -132,20 +132,18 @@ def format_directives(spark: SparkSession, folder: str) -> DataFrame:
 # --- generation runs -------------------------------------------------------------------------
 
 def job_plans(jobs: DataFrame, words: R.WordTable) -> DataFrame:
-    """Jobs with their parsed format, plan and, when unusable, the reason."""
+    """Jobs with their parsed format, plan and, when unusable, the first setting that is the reason."""
     parsed = jobs.withColumn("_env", envelope(F.col("log_format")))
     planned = parsed.withColumn("_plan", R.plan_of(F.coalesce(F.col("_env.tokens"), F.array().cast("array<string>"))))
     present = [n for n, size in words.sizes.items() if size > 0]
     lacking = F.array_except(R.format_lists_needed(F.col("_plan")), F.array(*[F.lit(n) for n in present])
                              if present else F.array().cast("array<string>"))
     total, shards = F.col("total"), F.col("shards")
-    reason = (F.when(total.isNull(), F.lit("total is null"))
-              .when(total < 0, F.lit("total is negative"))
-              .when(shards.isNull(), F.lit("shards is null"))
-              .when(shards < 1, F.lit("shards below 1"))
-              .when(F.col("start_ts").isNull(), F.lit("start_ts is null"))
-              .when(F.col("_env.status") == STATUS_MALFORMED, F.lit("malformed log format"))
-              .when(F.size(lacking) > 0, F.concat(F.lit("missing word list: "), F.array_join(lacking, ","))))
+    reason = (F.when(total.isNull() | (total < 0), F.lit("total"))
+              .when(shards.isNull() | (shards < 1), F.lit("shards"))
+              .when(F.col("start_ts").isNull(), F.lit("start_ts"))
+              .when(F.col("_env.status") == STATUS_MALFORMED, F.lit("log_format"))
+              .when(F.size(lacking) > 0, F.lit("word_list")))
     return planned.withColumn("reason", reason)
 
 

@@ -175,7 +175,7 @@ def dict_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def dict_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Every third ``Languages`` entry between ``b`` and ``n``: ``(idx, domain_idx, word)``."""
     domain = _domain(spark, folder, "Languages", 12, False)
-    return DD.slice_domain(domain, "b", "n", 3)
+    return DD.slice_domain(domain, "b", "n", 3, case_sensitive=False)
 
 
 def dict_head(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from logweave.operators.text import (register_lower_case_function, sum_by_key, t
 from logweave.operators.ordering import with_position
 from logweave.session import read_table
 from logweave.sinks.kv import write_hash_sorted
-from logweave.sources.text import lines_of, read_files
+from logweave.sources.text import lines_of, read_split_lines
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,12 +95,11 @@ def word_count_folder(spark: SparkSession, in_folder: str, out_folder: str, mode
                       if_exists: str = "overwrite") -> DataFrame:
     """Count the words of every file under ``in_folder`` and write ``word TAB count`` lines.
 
-    Files are read whole and split into lines (LF, CR or CRLF).  ``if_exists`` is
+    Files are read in splits, line by line (LF, CR or CRLF).  ``if_exists`` is
     ``overwrite`` (replace the output folder) or ``errorifexists``.  Returns the
     counts read back from the written files.
     """
-    files = read_files(spark, in_folder)
-    counts = word_count(files, "body", mode, whole_text=True)
+    counts = word_count(read_split_lines(spark, in_folder), "line", mode)
     _count_lines(counts).write.mode(if_exists).text(out_folder)
     return read_word_counts(spark, out_folder)
 
@@ -113,8 +112,7 @@ def word_count_folder_sorted(spark: SparkSession, in_folder: str, out_folder: st
     an error.  Returns ``(word, count, bucket, pos)`` with ``pos`` the word's
     1-based place in its file.
     """
-    files = read_files(spark, in_folder)
-    counts = word_count(files, "body", mode, whole_text=True)
+    counts = word_count(read_split_lines(spark, in_folder), "line", mode)
     write_hash_sorted(counts, out_folder, "word", n,
                       F.concat_ws("\t", F.col("word"), F.col("count").cast("string")), mode="errorifexists")
     bucketed = read_word_counts(spark, out_folder).withColumn(

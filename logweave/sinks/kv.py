@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.session import work_dir
+
 ROUTE_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -91,33 +93,42 @@ def part_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(names)
 
 
-def rename_single_part(spark: SparkSession, folder: str, file_name: str) -> str:
-    """Give the one data file in ``folder`` the name ``file_name`` (keeping a codec suffix)."""
-    parts = part_files(spark, folder)
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one data file in {folder}, found {len(parts)}")
-    source = parts[0]
-    suffix = ".gz" if source.endswith(".gz") and not file_name.endswith(".gz") else ""
-    fs, src = hadoop_fs(spark, source)
-    target = src.getParent().toString() + "/" + file_name + suffix
-    jvm = spark.sparkContext._jvm
-    if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)):
-        raise RuntimeError(f"could not rename {source} to {target}")
-    return target
-
-
 def write_single_file(df: DataFrame, folder: str, file_name: str, key: str = "key", value: str = "value",
                       compression: str | None = None, mode: str = "overwrite", sep: str = "\t") -> str:
     """Merge all records into one file ``folder/file_name``, sorted by key (null keys first).
 
-    The sort is range-partitioned and runs in parallel; only the final write of
-    the single file runs in one task, which a single named file requires.
+    The records are sorted and written as ordered part files by many tasks.  Only
+    their bytes are then joined, in order, into the named file; joined gzip files are
+    a valid gzip file.  ``mode`` is ``overwrite`` or ``errorifexists``.
     """
+    spark = df.sparkSession
     lines = df.select(F.col(key).alias("_key"), kv_line(F.col(key), F.col(value), sep).alias("line")) \
         .where(F.col("line").isNotNull())
-    ordered = lines.orderBy(F.col("_key").asc_nulls_first()).coalesce(1).drop("_key")
-    _writer(ordered, mode, compression).text(folder)
-    return rename_single_part(spark_of(df), folder, file_name)
+    parts = work_dir(spark, "sorted-parts")
+    _writer(lines.orderBy(F.col("_key").asc_nulls_first()).drop("_key"), "errorifexists", compression).text(parts)
+    suffix = ".gz" if compression == "gzip" and not file_name.endswith(".gz") else ""
+    target = f"{folder}/{file_name}{suffix}"
+    join_files(spark, part_files(spark, parts), target, replace=mode == "overwrite")
+    fs, made = hadoop_fs(spark, parts)
+    fs.delete(made, True)
+    return target
+
+
+def join_files(spark: SparkSession, sources: list[str], target: str, replace: bool) -> None:
+    """Write the bytes of ``sources``, in their order, to ``target``."""
+    fs, path = hadoop_fs(spark, target)
+    copy = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    out = fs.create(path, replace)
+    try:
+        for source in sources:
+            source_fs, source_path = hadoop_fs(spark, source)
+            part = source_fs.open(source_path)
+            try:
+                copy(part, out, 1 << 16, False)
+            finally:
+                part.close()
+    finally:
+        out.close()
 
 
 def spark_of(df: DataFrame) -> SparkSession:
