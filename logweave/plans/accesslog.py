@@ -9,6 +9,8 @@ the seed, the row id and the field, so reruns and retries give equal lines.
 
 from __future__ import annotations
 
+import gzip
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from logweave.functions.timefmt import log_key
 from logweave.operators import render as R
 from logweave.operators.dictionaries import (build_domain, latest_words, require_lists,
                                              slice_domain)
-from logweave.session import read_table
+from logweave.session import read_table, work_dir
 from logweave.sinks.kv import hadoop_fs, kv_line, part_files
 from logweave.sources.generate import generate_rows, valid_settings
 
@@ -171,57 +173,66 @@ def generate_lines(jobs: DataFrame, words: R.WordTable, remainder) -> DataFrame:
 LINE_COLUMNS = ("job_id", "row_id", "shard", "seq", "ts", "log_key", "log_line")
 
 
-def write_job_outputs(lines: DataFrame, folder: str, mode: str) -> None:
+def write_job_outputs(lines: DataFrame, jobs: DataFrame, folder: str, mode: str) -> None:
     """Write one key-sorted ``log_key TAB log_line`` file per job, named by its ``file_name``.
 
-    Jobs with ``compression = 'gzip'`` are written compressed.  ``mode`` is
-    ``errorifexists`` (refuse an existing output), ``overwrite`` (replace the whole
-    output folder) or ``replace_jobs`` (replace only the folders of the jobs written).
+    Every job has the folder ``job_id=<id>``, whether its file is compressed
+    (``compression = 'gzip'``) or not; a job without lines gets an empty file.
+    ``mode`` is ``errorifexists`` (refuse an existing output), ``overwrite`` (replace
+    the whole output folder) or ``replace_jobs`` (replace only the folders of the jobs
+    written, also when a job's codec has changed).
     """
     spark = lines.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions") or 200)
     gz = F.coalesce(F.col("compression"), F.lit("none")) == "gzip"
-    prepared = lines.select("job_id", gz.alias("_gz"), F.coalesce("file_name", F.lit(DEFAULT_FILE_NAME)).alias("_fn"),
-                            "log_key", "row_id", kv_line(F.col("log_key"), F.col("log_line")).alias("value"))
+    prepared = lines.select("job_id", gz.alias("_gz"), "log_key", "row_id",
+                            kv_line(F.col("log_key"), F.col("log_line")).alias("value"))
     fs, root = hadoop_fs(spark, folder)
     if mode == "errorifexists" and fs.exists(root):
         raise FileExistsError(f"output folder already exists: {folder}")
-    write_mode = "overwrite" if mode in ("overwrite", "replace_jobs") else "errorifexists"
-    for codec, sub in ((False, "plain"), (True, "gzip")):
-        part = prepared.where(F.col("_gz") == codec)
-        ordered = part.repartition(n, "job_id").sortWithinPartitions("job_id", "log_key", "row_id")
-        writer = ordered.select("job_id", "value").write.partitionBy("job_id").mode(write_mode)
+    for codec in (False, True):
+        ordered = prepared.where(F.col("_gz") == codec).repartition(n, "job_id") \
+            .sortWithinPartitions("job_id", "log_key", "row_id")
+        writer = ordered.select("job_id", "value").write.partitionBy("job_id")
         if mode == "replace_jobs":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        if codec:
-            writer = writer.option("compression", "gzip")
-        writer.text(f"{folder}/{sub}")
-    names = prepared.select("job_id", "_fn").distinct()
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        else:  # the second codec adds its jobs to the new folder
+            writer = writer.mode("append" if codec else mode).option("partitionOverwriteMode", "static")
+        writer.option("compression", "gzip" if codec else "none").text(folder)
+    names = jobs.select("job_id", gz.alias("gz"), F.coalesce("file_name", F.lit(DEFAULT_FILE_NAME)).alias("name"))
     _name_job_files(spark, folder, names)
 
 
 def _name_job_files(spark: SparkSession, folder: str, names: DataFrame) -> None:
-    """Rename each job's single data file to the job's file name (one metadata call per job)."""
+    """Give each job's data file the job's file name, or make an empty file if it has no lines."""
     jvm = spark.sparkContext._jvm
     for row in names.toLocalIterator():
-        for sub in ("plain", "gzip"):
-            job_dir = f"{folder}/{sub}/job_id={row['job_id']}"
-            fs, hdir = hadoop_fs(spark, job_dir)
-            if not fs.exists(hdir):
-                continue
-            for src in part_files(spark, job_dir):
-                suffix = ".gz" if src.endswith(".gz") else ""
-                fs.rename(jvm.org.apache.hadoop.fs.Path(src),
-                          jvm.org.apache.hadoop.fs.Path(f"{job_dir}/{row['_fn']}{suffix}"))
-
-
-def run_generation(spark: SparkSession, folder: str, remainder, out_folder: str | None,
-                   mode: str) -> DataFrame:
-    jobs = read_table(spark, folder, "log_jobs")
-    words = log_words(spark, folder)
-    lines = generate_lines(jobs, words, remainder)
-    if out_folder:
-        write_job_outputs(lines, out_folder, mode)
+        job_dir = f"{folder}/job_id={row['job_id']}"
+        fs, hdir = hadoop_fs(spark, job_dir)
+        target = jvm.org.apache.hadoop.fs.Path(f"{job_dir}/{row['name']}{'.gz' if row['gz'] else ''}")
+        written = part_files(spark, job_dir) if fs.exists(hdir) else []
+        for source in written:
+            fs.rename(jvm.org.apache.hadoop.fs.Path(source), target)
+        if not written:
+            out = fs.create(target, True)
+            out.write(bytearray(gzip.compress(b"", mtime=0) if row["gz"] else b""))
+            out.close()
+
+
+def run_generation(spark: SparkSession, folder: str, remainder, out_folder: str, mode: str) -> DataFrame:
+    """Run all usable jobs into ``out_folder`` and return their lines.
+
+    Lines are rendered once, into a table that the files and the result are read from.
+    Jobs that cannot run are listed with their reason in ``<out_folder>/_rejected``.
+    """
+    planned = job_plans(read_table(spark, folder, "log_jobs"), log_words(spark, folder))
+    staged = work_dir(spark, "rendered-lines")
+    lines = generate_lines(read_table(spark, folder, "log_jobs"), log_words(spark, folder), remainder)
+    lines.select(*LINE_COLUMNS, "compression").write.parquet(staged)
+    lines = spark.read.parquet(staged)
+    write_job_outputs(lines, planned.where(F.col("reason").isNull()), out_folder, mode)
+    planned.where(F.col("reason").isNotNull()).select("job_id", "reason") \
+        .write.mode("overwrite").json(f"{out_folder}/_rejected")
     return lines.select(*LINE_COLUMNS)
 
 
@@ -240,8 +251,8 @@ def generate_rows_drop(spark: SparkSession, folder: str) -> DataFrame:
 def generate_shipped_workload(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """The shipped workload: 2,000 lines in 4 shards with the 36-token format.
 
-    ``folder`` supplies the word lists.  With ``out_folder`` the lines are also
-    written, key-sorted, into one file named ``access.log``.
+    ``folder`` supplies the word lists.  The lines are also written, key-sorted, into
+    one file named ``access.log`` in ``out_folder``, by default a new work folder.
     """
     from logweave.sinks.kv import write_single_file
 
@@ -260,9 +271,8 @@ def generate_shipped_workload(spark: SparkSession, folder: str, out_folder: str
     out = R.render_literal(rows, SHIPPED_FORMAT, ctx, words) \
         .withColumn("log_key", log_key(F.col("ts"))) \
         .select("row_id", "shard", "seq", "ts", "log_key", "log_line")
-    if out_folder:
-        write_single_file(out.withColumnRenamed("log_key", "key").withColumnRenamed("log_line", "value"),
-                          out_folder, DEFAULT_FILE_NAME)
+    write_single_file(out, out_folder or work_dir(spark, "shipped-workload"), DEFAULT_FILE_NAME,
+                      "log_key", "log_line")
     return out
 
 
@@ -298,17 +308,14 @@ __all__ = ["SHIPPED_FORMAT", "COMBINED_FORMAT", "valid_settings"]
 
 def generate_access_log_drop(spark: SparkSession, folder: str) -> DataFrame:
     """Run every job with equal shards (remainder dropped); refuse to write into an existing output."""
-    from logweave.session import work_dir
     return run_generation(spark, folder, "drop", work_dir(spark, "access-log-drop"), "errorifexists")
 
 
 def generate_access_log_last(spark: SparkSession, folder: str) -> DataFrame:
     """Run every job with the remainder in the last shard; replace the whole output folder."""
-    from logweave.session import work_dir
     return run_generation(spark, folder, "last", work_dir(spark, "access-log-last"), "overwrite")
 
 
 def generate_access_log_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Run every job with its own remainder rule, compression and file name; replace each job's output."""
-    from logweave.session import work_dir
     return run_generation(spark, folder, F.col("remainder"), work_dir(spark, "access-log-jobs"), "replace_jobs")
