@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,8 +14,14 @@ SLICE_BYTES = 2 << 20
 
 
 def release_memory() -> None:
-    """Give back what Arrow holds but no longer uses; worker processes live on after a task and share a limit."""
+    """Give back what Arrow and the C library hold but no longer use.
+
+    Worker processes live on after a task and share a limit.  Only the GNU C library can be asked to trim its heap.
+    """
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,6 @@ The ids equal those of the ``tokenizers`` library for a byte-level file without
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import json
 import os
@@ -292,9 +291,10 @@ class BytePairCoder:
 
 
 def round_trip(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode and decode every text: id, ``ids`` (array of int), ``decoded`` (string).
+    """Encode and decode every text: id, ``ids`` (array of int), ``packed`` and ``decoded`` (string).
 
-    Null and empty texts have no ids and decode to the empty string.  Ids may be null or repeat.
+    ``packed`` holds the ids as little-endian unsigned 32-bit integers.  Null and empty texts have no ids and
+    decode to the empty string.  Ids of documents may be null or repeat.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     source = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"))
@@ -303,32 +303,22 @@ def round_trip(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_co
         coder = BytePairCoder(shared.value)
         for part in slices(batches, "_text"):
             ids, counts = coder.encode(texts(part, "_text"))
-            offsets = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
+            offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(counts), [
+                None, pa.py_buffer(offsets * 4), pa.py_buffer(ids.astype("<u4").tobytes())])
             yield pa.RecordBatch.from_arrays(
-                [part.column("_id"), pa.ListArray.from_arrays(offsets, pa.array(ids)),
-                 pa.array(coder.decode(ids, counts), pa.string())], ["_id", "ids", "decoded"])
+                [part.column("_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), packed,
+                 pa.array(coder.decode(ids, counts), pa.string())], ["_id", "ids", "packed", "decoded"])
 
     kind = source.schema["_id"].dataType.simpleString()
-    return source.mapInArrow(run, f"_id {kind}, ids array<int>, decoded string").withColumnRenamed("_id", id_col)
+    return (source.mapInArrow(run, f"_id {kind}, ids array<int>, packed binary, decoded string")
+            .withColumnRenamed("_id", id_col))
 
 
 def digests(coded: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Number of ids, SHA-256 of the ids as little-endian 32-bit integers, and SHA-256 of the decoded text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("ids")
-            values = lists.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)
-            ends = lists.offsets.to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_id"), pa.array(np.diff(ends), pa.int64()),
-                 pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(ends, ends[1:], strict=False)]),
-                 batch.column("decoded_sha256")], ["_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    kind = coded.schema[id_col].dataType.simpleString()
-    rows = coded.select(F.col(id_col).alias("_id"), "ids", F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
-    return (rows.mapInArrow(run, f"_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
-            .withColumnRenamed("_id", id_col))
+    return coded.select(id_col, F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def tokenize_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tokenization and token files: equal to the tokenizers library, exact round trips, odd rows."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -55,6 +56,11 @@ def test_round_trip_keeps_odd_rows(spark, vocabulary, library):
     hello = library.encode("Hello there", add_special_tokens=False).ids
     assert [(r.doc_id, r.ids, r.decoded) for r in found] == [
         (None, [], ""), (1, hello, "Hello there"), (1, hello, "Hello there"), (3, [], "")]
+    packed = np.array(hello, "<u4").tobytes()
+    digests = {tuple(r) for r in bpe.digests(bpe.round_trip(docs, vocabulary)).collect()}
+    nothing = hashlib.sha256(b"").hexdigest()
+    assert digests == {(None, 0, nothing, nothing), (3, 0, nothing, nothing), (
+        1, len(hello), hashlib.sha256(packed).hexdigest(), hashlib.sha256(b"Hello there").hexdigest())}
     assert bpe.digests(bpe.round_trip(docs.limit(0), vocabulary)).count() == 0
 
 
