@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +47,19 @@ def keypad_dictionary_words(spark: SparkSession, folder: str) -> DataFrame:
     codes = read_table(spark, folder, "keypad_codes").select("code_id", "code")
     words = latest_words(read_table(spark, folder, "dict_lines")).where(F.col("name") == "Englishwords_lower")
     return codes_spelling_words(codes, words).select("code_id", "code", "word")
+
+
+def frequent_item_sets(spark: SparkSession, folder: str, percent: int = 1) -> DataFrame:
+    """Sets of two or more items that at least ``percent`` % of all baskets hold completely.
+
+    Baskets without items count as baskets.
+    """
+    lines = read_table(spark, folder, "baskets").select("basket_id", "item_id")
+    baskets = lines.groupBy("basket_id").agg(F.collect_set("item_id").alias("items"))
+    total = max(baskets.count(), 1)
+    least = max(-(-total * percent // 100), 1)
+    # Half a basket less than the least count, so that rounding a fraction cannot shift the limit.
+    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(baskets)
+    return model.freqItemsets.where(F.size("items") >= 2).select(
+        F.array_sort("items").alias("items"), F.size("items").alias("size"), F.col("freq").alias("baskets"),
+        (F.col("freq") / F.lit(total)).alias("support"))

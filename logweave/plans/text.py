@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logweave.operators.text import (register_lower_case_function, sum_by_key, tokenize,
                                      with_lower_case, word_count)
 from logweave.operators.ordering import with_position
-from logweave.session import read_table
+from logweave.session import read_table, work_dir
 from logweave.sinks.kv import write_hash_sorted
 from logweave.sources.text import lines_of, read_split_lines
 
@@ -119,3 +119,16 @@ def word_count_folder_sorted(spark: SparkSession, in_folder: str, out_folder: st
         "bucket", F.pmod(F.hash(F.col("word")), F.lit(n)).cast("int"))
     placed = with_position(bucketed, [F.col("word")], groups=["bucket"], name="_p")
     return placed.select("word", "count", "bucket", (F.col("_p") + 1).alias("pos"))
+
+
+def corpus_inverted_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word with the files that hold it: ``(word, file_id, count, first_line, files)``.
+
+    The postings are stored once; the number of files per word is then counted from them.
+    """
+    tokens = text_tokens_whitespace(spark, folder)
+    path = work_dir(spark, "postings")
+    (tokens.groupBy(F.col("token").alias("word"), "file_id")
+     .agg(F.count(F.lit(1)).alias("count"), F.min("line_no").cast("long").alias("first_line")).write.parquet(path))
+    postings = spark.read.parquet(path)
+    return postings.join(postings.groupBy("word").agg(F.count(F.lit(1)).alias("files")), "word")
