@@ -225,9 +225,10 @@ def run_generation(spark: SparkSession, folder: str, remainder, out_folder: str,
     Lines are rendered once, into a table that the files and the result are read from.
     Jobs that cannot run are listed with their reason in ``<out_folder>/_rejected``.
     """
-    planned = job_plans(read_table(spark, folder, "log_jobs"), log_words(spark, folder))
+    jobs, words = read_table(spark, folder, "log_jobs"), log_words(spark, folder)
+    planned = job_plans(jobs, words)
     staged = work_dir(spark, "rendered-lines")
-    lines = generate_lines(read_table(spark, folder, "log_jobs"), log_words(spark, folder), remainder)
+    lines = generate_lines(jobs, words, remainder)
     lines.select(*LINE_COLUMNS, "compression").write.parquet(staged)
     lines = spark.read.parquet(staged)
     write_job_outputs(lines, planned.where(F.col("reason").isNull()), out_folder, mode)

@@ -55,6 +55,7 @@ SQL_FILES: dict[str, str] = {
     "scan_partitions_by_spec": "partitions_of_day.sql",
     "scan_partitions_by_names": "named_partitions.sql",
     "scan_partitions_by_filter": "filtered_partitions.sql",
+    "publish_partitioned_tables": "published_partitions.sql",
 }
 
 

@@ -8,7 +8,7 @@ import os
 from collections import Counter
 
 TABLES = ("access_records", "text_files", "log_jobs", "dict_manifest", "dict_lines", "students", "baskets",
-          "keypad_codes")
+          "keypad_codes", "lineitem", "orders", "events")
 
 
 def _norm(value):
