@@ -61,6 +61,14 @@ def test_published_tables_tell_null_empty_blank_and_case_apart(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(path).select("id", "k", "n").collect())) == rows
 
 
+def test_published_tables_keep_maps_and_dotted_names(spark, tmp_path):
+    table = spark.createDataFrame([(1, "a", {"x": 1}, 2.5), (2, None, None, None)], "id long, k string, m map<string,int>, `v.w` double")
+    path = str(tmp_path / "t")
+    publish.publish(table, path, ["k"])
+    stored = spark.read.parquet(path).select("id", "k", "m", "`v.w`").orderBy("id").collect()
+    assert [tuple(r) for r in stored] == [(1, "a", {"x": 1}, 2.5), (2, None, None, None)]
+
+
 def test_job_files_lists_empty_and_compressed_files(spark, tmp_path):
     for job, name, data in [(1, "a.log", b"k1\tx\nk2\ty\tz\nk3\t\n"), (2, "b.log.gz", gzip.compress(b"k9\tq\n")), (3, "c", b"")]:
         (tmp_path / f"job_id={job}").mkdir()
