@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.neighbours import by_length
-from logweave.session import read_table, work_dir
+from logweave.session import work_dir
 
 #: Components are scaled by this and rounded down before scoring.
 SCALE = 256
@@ -35,10 +35,10 @@ PAIR = "anchor bigint, score bigint, negative boolean, id bigint"
 
 
 def whole_components(vector: Column) -> Column:
-    """Components scaled and rounded down; null unless all are finite and every inner product fits into 63 bits."""
+    """Components scaled and rounded down; null unless all are finite and every inner product stays below 2**56."""
     scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE))
     small = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (
-        F.abs(x.cast("double")) * SCALE < F.lit(2.0**31) / F.sqrt(F.size(vector))))
+        F.abs(x.cast("double")) * SCALE < F.lit(2.0**28) / F.sqrt(F.size(vector))))
     return F.when(small & (F.size(vector) > 0), scaled)
 
 
@@ -158,7 +158,7 @@ def hard_negatives(vectors: DataFrame, anchors: Column, id_col: str = "vec_id",
     ``negative_score``.  Scores are inner products of components scaled by 256 and rounded down; equal scores are
     ordered by id.  An anchor has up to 5 positives and each of them up to 3 negatives, whose scores are 50 to 95
     per cent of the positive's.  Rows with a null id, label or vector, with null or non-finite components, or with
-    components so large that scores would exceed 63 bits take no part.  Vectors of different lengths never meet.
+    components so large that scores could exceed 2**56 take no part.  Vectors of different lengths never meet.
     Of rows with equal ids, the one with the smallest label and vector counts.  Other columns are ignored.
     """
     spark = vectors.sparkSession
@@ -177,9 +177,3 @@ def hard_negatives(vectors: DataFrame, anchors: Column, id_col: str = "vec_id",
     negatives = _meet(rows, asked.join(windows, "id"), _negatives)
     return sorted_by_anchor(best.unionByName(negatives)).mapInArrow(
         _emit, "anchor_id bigint, positive_id bigint, rank int, negative_id bigint, positive_score bigint, negative_score bigint")
-
-
-def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
-    """Hard negatives for every fiftieth embedding; every seventh one counts under the next label."""
-    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return hard_negatives(read_table(spark, folder, "embeddings").withColumn("label", moved), F.col("vec_id") % 50 == 0)
