@@ -1,16 +1,19 @@
 """Spelling variants in a corpus: words one edit apart, found by pivotal bigrams, and the form each one belongs to.
 
 All bigrams are ordered by how many words hold them, rarest first.  The three first bigrams of a word are its
-prefix.  Two of them that don't overlap are its pivots; dynamic programming picks the rarest such pair.  One
-edit can break only one of two disjoint bigrams.  So, if two words are one edit apart, a pivot of the one whose
-prefix ends earlier in the order also stands in the prefix of the other.  It stands at the same position if the
-edit comes later in the word, and otherwise it has moved by the difference in length.  An equality join on
-bigram, position and length finds all such pairs, and the edit distance settles them.
+prefix.  Two of them that don't overlap are its pivots; dynamic programming picks the rarest such pair.
+
+One edit cannot touch both the text up to the end of the first pivot and the text from the second pivot on.  So,
+if two words are one edit apart, a pivot of the word whose prefix ends earlier in the order also stands in the
+prefix of the other, just as far from the start or from the end, and the text on that side is equal.  An equality
+join on that text and on the length finds all such pairs, and the edit distance settles them.
 """
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,8 +29,6 @@ LEAST_LENGTH, LEAST_COUNT = 7, 2
 DOMINANCE = 10
 #: Bigrams in the prefix of a word: enough that two of them never overlap.
 PREFIX = 3
-#: How far a shared bigram moves, and how much longer the other word is, for one edit.
-SHIFTS = ((0, 0), (0, 1), (0, -1), (1, 1), (-1, -1))
 
 
 def lower_a_to_z(text: Column) -> Column:
@@ -45,9 +46,8 @@ def pivots(grams: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
 
     Going through them by position, the best pair that ends at a bigram joins it to the rarest one that ends before.
     """
-    ordered = sorted(grams, key=lambda g: g[2])
     best, rarest, waiting = None, None, []
-    for gram in ordered:
+    for gram in sorted(grams, key=lambda g: g[2]):
         while waiting and waiting[0][2] <= gram[2] - 2:
             rarest = min(filter(None, (rarest, waiting.pop(0))))
         if rarest and (best is None or rarest[0] + gram[0] < best[0]):
@@ -56,55 +56,57 @@ def pivots(grams: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
     return best[1]
 
 
-def _signatures(words: DataFrame, frequencies: dict[str, int]) -> DataFrame:
-    """Prefix bigrams of every word with position and length, marked where they are pivots.
+def _parts(words: DataFrame, frequencies: dict[str, int]) -> DataFrame:
+    """The text on either side of each prefix bigram, the bigram included, as a hash: ``part``.
 
-    A prefix holds every occurrence of its last bigram, so that repeated bigrams lose no match.
+    ``pivot`` marks the text up to the first pivot and from the second one on.  A prefix holds every occurrence of
+    its last bigram, so that repeated bigrams lose no match.  ``letters`` has a bit for each letter of the word.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, gram, position, length, pivot = [], [], [], [], []
+            rows, part, length, letters, pivot = [], [], [], [], []
             for row, word in enumerate(batch.column("word").to_pylist()):
                 grams = sorted((frequencies[word[i:i + 2]], word[i:i + 2], i) for i in range(len(word) - 1))
-                chosen = pivots(grams[:PREFIX])
-                for entry in grams:
-                    if entry[:2] > grams[PREFIX - 1][:2]:
+                (_, _, first), (_, _, second) = pivots(grams[:PREFIX])
+                present = functools.reduce(operator.or_, (1 << ord(c) % 63 for c in word))
+                for *gram, at in grams:
+                    if gram > [*grams[PREFIX - 1][:2]]:
                         break
-                    rows.append(row)
-                    gram.append(entry[1])
-                    position.append(entry[2])
-                    length.append(len(word))
-                    pivot.append(entry in chosen)
+                    rows += [row, row]
+                    part += [word[:at + 2], "-" + word[at:]]
+                    length += [len(word)] * 2
+                    letters += [present] * 2
+                    pivot += [at == first, at == second]
             yield pa.RecordBatch.from_arrays(
-                [*batch.take(pa.array(rows, pa.int64())).columns, pa.array(gram, pa.string()), pa.array(position, pa.int32()),
-                 pa.array(length, pa.int32()), pa.array(pivot, pa.bool_())],
-                ["word", "n", "gram", "position", "length", "pivot"])
+                [*batch.take(pa.array(rows, pa.int64())).columns, pa.array(part, pa.string()), pa.array(length, pa.int32()),
+                 pa.array(letters, pa.int64()), pa.array(pivot, pa.bool_())],
+                ["word", "n", "part", "length", "letters", "pivot"])
 
-    return words.select("word", "n").mapInArrow(
-        run, "word string, n bigint, gram string, position int, length int, pivot boolean")
+    found = words.select("word", "n").mapInArrow(
+        run, "word string, n bigint, part string, length int, letters bigint, pivot boolean")
+    return found.withColumn("part", F.xxhash64("part"))
 
 
 def near_words(words: DataFrame, folder: str) -> DataFrame:
     """All ordered pairs of words that one inserted, deleted or replaced character tells apart.
 
     ``words`` holds distinct ``word``s of at least four characters, with their count ``n``.  Returns ``word``, ``n``,
-    ``other`` and ``other_n``.  ``folder`` takes the bigrams of the words.
+    ``other`` and ``other_n``.  ``folder`` takes the parts of the words.
     """
     spark = words.sparkSession
     grams = words.select(F.explode(F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring(F.col("word"), i, F.lit(2))))).alias("gram"))
     # letters are few: at most 90 * 90 different bigrams
     frequencies = {r["gram"]: r["count"] for r in grams.groupBy("gram").count().collect()}
-    _signatures(words, frequencies).write.parquet(f"{folder}/bigrams")
-    held = spark.read.parquet(f"{folder}/bigrams")
-    shifts = F.array(*[F.struct(F.lit(by).alias("by"), F.lit(longer).alias("longer")) for by, longer in SHIFTS])
-    moved = (spark.read.parquet(f"{folder}/bigrams").where("pivot").withColumn("shift", F.explode(shifts))
-             .select(F.col("word").alias("other"), F.col("n").alias("other_n"), "gram",
-                     (F.col("position") + F.col("shift.by")).alias("position"),
-                     (F.col("length") + F.col("shift.longer")).alias("length")))
+    _parts(words, frequencies).write.parquet(f"{folder}/parts")
+    held = spark.read.parquet(f"{folder}/parts").drop("pivot")
+    sought = (spark.read.parquet(f"{folder}/parts").where("pivot")
+              .select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("letters").alias("other_letters"), "part",
+                      F.explode(F.array(*[F.col("length") + by for by in (-1, 0, 1)])).alias("length")))
+    few_letters_differ = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2  # cheap, and drops most
     one_edit = F.levenshtein("word", "other", 1) == 1
-    found = held.join(moved, (held.gram == moved.gram) & (held.position == moved.position) & (held.length == moved.length)
-                      & one_edit).select("word", "n", "other", "other_n")
+    found = held.join(sought, (held.part == sought.part) & (held.length == sought.length) & few_letters_differ & one_edit) \
+        .select("word", "n", "other", "other_n")
     swapped = found.select(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"),
                            F.col("n").alias("other_n"))
     return found.union(swapped).distinct()
