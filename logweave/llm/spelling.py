@@ -5,8 +5,9 @@ prefix.  Two of them that don't overlap are its pivots; dynamic programming pick
 
 One edit cannot touch both the text up to the end of the first pivot and the text from the second pivot on.  So,
 if two words are one edit apart, a pivot of the word whose prefix ends earlier in the order also stands in the
-prefix of the other, just as far from the start or from the end, and the text on that side is equal.  An equality
-join on that text and on the length finds all such pairs, and the edit distance settles them.
+prefix of the other, just as far from the start or from the end, and the text on that side is equal.  The edit
+lies in the remaining text, of which either the first or the last half is equal as well.  An equality join on
+these texts and on the length finds all such pairs, and the edit distance settles them.
 """
 
 from __future__ import annotations
@@ -33,12 +34,7 @@ PREFIX = 3
 
 def lower_a_to_z(text: Column) -> Column:
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.translate(text, upper, upper.lower())
-
-
-def letter_runs(text: Column, least: int) -> Column:
-    """Maximal runs of at least ``least`` letters, A to Z lower-cased."""
-    return F.transform(F.regexp_extract_all(text, F.lit(f"[{LETTERS}]{{{least},}}"), 0), lower_a_to_z)
+    return F.when(F.lower(text) == text, text).otherwise(F.translate(text, upper, upper.lower()))  # translating is slow
 
 
 def pivots(grams: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
@@ -56,60 +52,67 @@ def pivots(grams: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
     return best[1]
 
 
-def _parts(words: DataFrame, frequencies: dict[str, int]) -> DataFrame:
-    """The text on either side of each prefix bigram, the bigram included, as a hash: ``part``.
+def equal_texts(word: str, end: int, length: int) -> list[str]:
+    """What a word of ``length`` characters can share with ``word`` if one edit, after ``end``, tells them apart.
+
+    That is the text up to ``end`` with the first or the last half of what follows.
+    """
+    half = (length - end - 1) // 2
+    return [word[:end + half], f"{word[:end]}|{word[-half:]}"] if half > 0 else [word[:end]]
+
+
+def _texts(words: DataFrame, frequencies: dict[str, int]) -> DataFrame:
+    """The texts by which every word finds others (``seeks``) and by which it is found: ``text``, for ``length``.
 
-    ``pivot`` marks the text up to the first pivot and from the second one on.  A prefix holds every occurrence of
-    its last bigram, so that repeated bigrams lose no match.  ``letters`` has a bit for each letter of the word.
+    A word is found by all bigrams of its prefix, which holds every occurrence of the last one, and seeks with its
+    pivots.  ``letters`` has a bit for each letter of the word.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, part, length, letters, pivot = [], [], [], [], []
+            rows, entries, letters = [], [], []
             for row, word in enumerate(batch.column("word").to_pylist()):
-                grams = sorted((frequencies[word[i:i + 2]], word[i:i + 2], i) for i in range(len(word) - 1))
+                size, back = len(word), word[::-1]
+                grams = sorted((frequencies[word[i:i + 2]], word[i:i + 2], i) for i in range(size - 1))
                 (_, _, first), (_, _, second) = pivots(grams[:PREFIX])
-                present = functools.reduce(operator.or_, (1 << ord(c) % 63 for c in word))
-                for *gram, at in grams:
-                    if gram > [*grams[PREFIX - 1][:2]]:
-                        break
-                    rows += [row, row]
-                    part += [word[:at + 2], "-" + word[at:]]
-                    length += [len(word)] * 2
-                    letters += [present] * 2
-                    pivot += [at == first, at == second]
+                prefix = [at for rank, gram, at in grams if (rank, gram) <= grams[PREFIX - 1][:2]]
+                found = {(text, size, False) for at in prefix for text in equal_texts(word, at + 2, size)}
+                found |= {("-" + text, size, False) for at in prefix for text in equal_texts(back, size - at, size)}
+                for length in (size - 1, size, size + 1):
+                    found |= {(text, length, True) for text in equal_texts(word, first + 2, length)}
+                    found |= {("-" + text, length, True) for text in equal_texts(back, size - second, length)}
+                rows += [row] * len(found)
+                letters += [functools.reduce(operator.or_, (1 << ord(c) % 63 for c in word))] * len(found)
+                entries += found
+            text, length, seeks = zip(*entries, strict=True) if entries else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [*batch.take(pa.array(rows, pa.int64())).columns, pa.array(part, pa.string()), pa.array(length, pa.int32()),
-                 pa.array(letters, pa.int64()), pa.array(pivot, pa.bool_())],
-                ["word", "n", "part", "length", "letters", "pivot"])
+                [*batch.take(pa.array(rows, pa.int64())).columns, pa.array(letters, pa.int64()), pa.array(text, pa.string()),
+                 pa.array(length, pa.int32()), pa.array(seeks, pa.bool_())], ["word", "n", "letters", "text", "length", "seeks"])
 
     found = words.select("word", "n").mapInArrow(
-        run, "word string, n bigint, part string, length int, letters bigint, pivot boolean")
-    return found.withColumn("part", F.xxhash64("part"))
+        run, "word string, n bigint, letters bigint, text string, length int, seeks boolean")
+    return found.select("word", "n", "letters", F.xxhash64("text", "length").alias("text"), "seeks")
 
 
 def near_words(words: DataFrame, folder: str) -> DataFrame:
     """All ordered pairs of words that one inserted, deleted or replaced character tells apart.
 
     ``words`` holds distinct ``word``s of at least four characters, with their count ``n``.  Returns ``word``, ``n``,
-    ``other`` and ``other_n``.  ``folder`` takes the parts of the words.
+    ``other`` and ``other_n``.  ``folder`` takes the texts they are joined by.
     """
     spark = words.sparkSession
     grams = words.select(F.explode(F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring(F.col("word"), i, F.lit(2))))).alias("gram"))
     # letters are few: at most 90 * 90 different bigrams
     frequencies = {r["gram"]: r["count"] for r in grams.groupBy("gram").count().collect()}
-    _parts(words, frequencies).write.parquet(f"{folder}/parts")
-    held = spark.read.parquet(f"{folder}/parts").drop("pivot")
-    sought = (spark.read.parquet(f"{folder}/parts").where("pivot")
-              .select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("letters").alias("other_letters"), "part",
-                      F.explode(F.array(*[F.col("length") + by for by in (-1, 0, 1)])).alias("length")))
+    _texts(words, frequencies).write.partitionBy("seeks").parquet(f"{folder}/texts")
+    held, seeking = (spark.read.parquet(f"{folder}/texts/seeks={kind}") for kind in ("false", "true"))
+    seeking = seeking.select("text", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("letters").alias("other_letters"))
     few_letters_differ = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2  # cheap, and drops most
     one_edit = F.levenshtein("word", "other", 1) == 1
-    found = held.join(sought, (held.part == sought.part) & (held.length == sought.length) & few_letters_differ & one_edit) \
-        .select("word", "n", "other", "other_n")
-    swapped = found.select(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"),
-                           F.col("n").alias("other_n"))
-    return found.union(swapped).distinct()
+    one_way = F.struct("word", "n", "other", "other_n")
+    other_way = F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))
+    found = held.join(seeking, (held.text == seeking.text) & few_letters_differ & one_edit)
+    return found.select(F.inline(F.array(one_way, other_way))).distinct()
 
 
 def variant_groups(words: DataFrame, folder: str, dominance: int = DOMINANCE) -> DataFrame:
@@ -150,5 +153,6 @@ def spelling_variants(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "spelling-variants")
-    corpus_words(docs.select(F.explode(letter_runs(F.col(text_col), LEAST_LENGTH)).alias("word"))).write.parquet(f"{folder}/words")
+    runs = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(f"[{LETTERS}]{{{LEAST_LENGTH},}}"), 0)).alias("run"))
+    corpus_words(runs.select(lower_a_to_z(F.col("run")).alias("word"))).write.parquet(f"{folder}/words")
     return variant_groups(spark.read.parquet(f"{folder}/words"), folder)
