@@ -41,9 +41,12 @@ def _columns(df: DataFrame, cols) -> list[T.StructField]:
     return [fields[c] for c in chosen]
 
 
-def profile(df: DataFrame, cols=None, groups=(), sketches: bool = False) -> DataFrame:
+def profile(df: DataFrame, cols=None, groups=(), sketches: bool = False, exact_distinct: bool = True) -> DataFrame:
     """Statistics per column (and group): ``(*groups, column_name, row_count, null_count,
-    distinct_count, min_value, max_value, total_length, max_length[, min_int, max_int, min_real, max_real, sketch])``."""
+    distinct_count, min_value, max_value, total_length, max_length[, min_int, max_int, min_real, max_real, sketch])``.
+
+    Without ``exact_distinct`` the table is read once and ``distinct_count`` is left out.
+    """
     fields = _columns(df, cols)
     group_cols = list(groups)
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -78,6 +81,8 @@ def profile(df: DataFrame, cols=None, groups=(), sketches: bool = False) -> Data
             ]
         structs.append(F.struct(*parts))
     long = wide.select(*group_cols, F.inline(F.array(*structs)))
+    if not exact_distinct:
+        return long
     distinct = reduce(DataFrame.unionByName, [
         df.groupBy(*group_cols).agg(F.count_distinct(F.col(f.name)).alias("distinct_count"))
         .withColumn("column_name", F.lit(f.name))
@@ -95,20 +100,33 @@ def profile(df: DataFrame, cols=None, groups=(), sketches: bool = False) -> Data
     return out.select(*order)
 
 
-def merge_profiles(partition_profile: DataFrame) -> DataFrame:
-    """Roll partition statistics (with sketches) up to whole-table statistics per column.
+def combine_profiles(profiles: DataFrame, keys=()) -> DataFrame:
+    """Merge stored statistics (with sketches) per column and ``keys``; the result can be merged again.
 
-    Sums for counts and lengths, extremes for minimum, maximum and longest
-    length, and a union of the distinct-value sketches for ``distinct_estimate``.
-    Extremes of numbers are compared as numbers, other values as their text, whose
+    Sums for counts and lengths, extremes for minimum, maximum and longest length, and a union of the
+    distinct-value sketches.  Extremes of numbers are compared as numbers, other values as their text, whose
     order matches (timestamps are zero-padded, strings compare by UTF-8 bytes).
     """
-    return partition_profile.groupBy("column_name").agg(
+    return profiles.groupBy(*keys, "column_name").agg(
         F.sum("row_count").cast("bigint").alias("row_count"),
         F.sum("null_count").cast("bigint").alias("null_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("distinct_estimate"),
         F.coalesce(F.min("min_int").cast("string"), F.min_by("min_value", "min_real"), F.min("min_value")).alias("min_value"),
         F.coalesce(F.max("max_int").cast("string"), F.max_by("max_value", "max_real"), F.max("max_value")).alias("max_value"),
         F.sum("total_length").cast("bigint").alias("total_length"),
         F.max("max_length").cast("bigint").alias("max_length"),
+        F.min("min_int").alias("min_int"), F.max("max_int").alias("max_int"),
+        F.min("min_real").alias("min_real"), F.max("max_real").alias("max_real"),
+        F.hll_union_agg("sketch", True).alias("sketch"),
     )
+
+
+def merge_profiles(partition_profile: DataFrame) -> DataFrame:
+    """Roll partition statistics (with sketches) up to whole-table statistics per column, with a ``distinct_estimate``."""
+    return with_estimate(combine_profiles(partition_profile))
+
+
+def with_estimate(profiles: DataFrame, keys=()) -> DataFrame:
+    """Stored statistics with the number of distinct values that their sketches estimate."""
+    return profiles.select(*keys, "column_name", "row_count", "null_count",
+                           F.hll_sketch_estimate("sketch").cast("double").alias("distinct_estimate"),
+                           "min_value", "max_value", "total_length", "max_length")
