@@ -83,6 +83,13 @@ def rejected_codes(df: DataFrame, code: str = "code") -> DataFrame:
     return df.where(F.col(code).isNotNull() & ~valid_code(F.col(code)))
 
 
+def spelling_bounds(code: Column) -> tuple[Column, Column]:
+    """The first and the last spelling of a valid code in alphabetical order."""
+    digits = "".join(KEYPAD)
+    first, last = ("".join(letters[at] for letters in KEYPAD.values()) for at in (0, -1))
+    return F.translate(code, digits, first), F.translate(code, digits, last)
+
+
 def keypad_code_of(word: Column) -> Column:
     """The digit code that spells a lower-case a-z word (null for other words)."""
     digits = "".join(d * len(letters) for d, letters in KEYPAD.items())
@@ -100,3 +107,28 @@ def codes_spelling_words(codes: DataFrame, words: DataFrame, code: str = "code",
         .select("word", keypad_code_of(F.col("word")).alias("_wc")).where(F.col("_wc").isNotNull())
     ok = codes.where(F.col(code).isNotNull() & valid_code(F.col(code), allow_empty=False))
     return ok.join(word_codes, F.col(code) == F.col("_wc"), "inner").drop("_wc")
+
+
+def one_shorter(text: Column) -> Column:
+    """The text itself and every text made by leaving out one of its characters."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(
+        F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+    return F.when(text == "", F.array(text)).otherwise(F.array_distinct(F.concat(F.array(text), shorter)))
+
+
+def codes_near_words(codes: DataFrame, words: DataFrame, code: str = "code", word: str = "word") -> DataFrame:
+    """Words whose digits equal a code or differ from it by one character: ``(*codes columns, word, edits)``.
+
+    Texts one edit apart have a common text in their :func:`one_shorter` sets, so an equality join on those finds
+    all pairs.  Only distinct codes and digit strings are joined; a text is shared by few of them.  Words with
+    other characters than a to z, and null codes, match nothing.
+    """
+    spelled = words.select(F.col(word).alias("word")).distinct() \
+        .select("word", keypad_code_of(F.col("word")).alias("_digits")).where(F.col("_digits").isNotNull())
+    asked = codes.select(F.col(code).alias("_code")).where("_code is not null").distinct()
+    one = asked.select("_code", F.explode(one_shorter(F.col("_code"))).alias("_text"))
+    other = spelled.select("_digits").distinct().select("_digits", F.explode(one_shorter(F.col("_digits"))).alias("_text"))
+    edits = F.levenshtein("_code", "_digits")
+    near = one.join(other, "_text").select("_code", "_digits").distinct().withColumn("edits", edits).where("edits <= 1")
+    return (codes.join(near, codes[code] == near["_code"]).join(spelled, "_digits")
+            .select(*[codes[c] for c in codes.columns], "word", "edits"))

@@ -68,8 +68,8 @@ def with_position(df: DataFrame, order: Sequence, groups: Sequence[str] = (),
 
 
 def with_running_total(df: DataFrame, order: Sequence, weight: str, groups: Sequence[str] = (),
-                       name: str = "before", partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the sum of ``weight`` over rows strictly earlier in ``order`` within the group.
+                       name: str = "before", partitions: int | None = None, kind: str = "bigint") -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over rows strictly earlier in ``order`` within the group, as type ``kind``.
 
     Rows should be unique in ``order`` (for example one row per distinct key with
     its count), so "strictly earlier" is well defined.
@@ -92,10 +92,39 @@ def with_running_total(df: DataFrame, order: Sequence, weight: str, groups: Sequ
     offsets = totals.select("_pid", *group_cols,
                             F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_offset"))
     joined = _join_offsets(local, offsets, ["_pid", *group_cols])
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")) \
+    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast(kind)) \
         .drop("_pid", "_local", "_offset")
 
 
+def with_last_before(df: DataFrame, order: Sequence[str], values: dict[str, Column], backwards: bool = False,
+                     partitions: int | None = None) -> DataFrame:
+    """Add, for each name in ``values``, the last non-null value among the rows strictly earlier in ``order``.
+
+    This joins every row to the nearest earlier row that has the value, in a global order and without a join on
+    it.  Rows are range-partitioned; each partition hands its last values on to the later ones through a table with
+    one row per partition.  With ``backwards`` the order is reversed, so that values come from later rows.  Rows
+    should be unique in ``order``.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = (
+        df.select("*", *[value.alias(f"_v{name}") for name, value in values.items()])
+        .repartitionByRange(_partitions(df, partitions), *order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    keys = [F.desc(c) if backwards else F.asc(c) for c in order]
+    pid = F.desc("_pid") if backwards else F.asc("_pid")
+    latest = F.min_by if backwards else F.max_by
+    tails = ranged.groupBy("_pid").agg(*[
+        latest(f"_v{name}", F.when(F.col(f"_v{name}").isNotNull(), F.struct(*order))).alias(f"_t{name}") for name in values])
+    before = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    carried = tails.select("_pid", *[F.last(f"_t{name}", ignorenulls=True).over(before).alias(f"_c{name}") for name in values])
+    local = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    found = ranged.select("*", *[F.last(f"_v{name}", ignorenulls=True).over(local).alias(f"_l{name}") for name in values])
+    return _join_offsets(found, carried, ["_pid"]).select(
+        *df.columns, *[F.coalesce(f"_l{name}", f"_c{name}").alias(name) for name in values])
+
+
 def rank_by_key(df: DataFrame, key: str, name: str = "rank", nulls_first: bool = True) -> DataFrame:
     """Add ``name`` = 1 + number of rows whose ``key`` sorts strictly before the row's key.
 

@@ -20,6 +20,8 @@ from logweave.functions.timefmt import log_key
 from logweave.operators import render as R
 from logweave.operators.dictionaries import (build_domain, latest_words, require_lists,
                                              slice_domain)
+from logweave.operators.weighted_draws import alias_table, draw_weighted
+from logweave.plans.dictionary import corpus_words
 from logweave.session import read_table, work_dir
 from logweave.sinks.kv import hadoop_fs, kv_line, part_files
 from logweave.sources.generate import generate_rows, valid_settings
@@ -102,6 +104,15 @@ def random_word_from_slice(spark: SparkSession, folder: str) -> DataFrame:
         .select("rec_id", "value")
 
 
+def random_word_by_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded word for every log record, as likely as it is frequent in the text corpus: ``(rec_id, value)``."""
+    stored = work_dir(spark, "alias-table")
+    table, words, total = alias_table(corpus_words(spark, folder).groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    table.write.parquet(stored)
+    return draw_weighted(_records(spark, folder, "rec_id"), "rec_id", spark.read.parquet(stored), words, total,
+                         DEFAULT_SEED, "frequent_word")
+
+
 def log_words(spark: SparkSession, folder: str) -> R.WordTable:
     """The word lists log lines draw from, from each list's latest load."""
     return R.word_table(latest_words(read_table(spark, folder, "dict_lines")))

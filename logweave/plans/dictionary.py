@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import whitespace_tokens
 from logweave.operators import dictionaries as DD
+from logweave.operators.domain_search import nearest_entries, slice_requests
+from logweave.operators.expand import spelling_bounds, valid_code
 from logweave.session import read_table, work_dir
 
 REGISTRY_COLUMNS = ["name", "code", "tag", "vtype", "case_flag"]
@@ -199,3 +201,22 @@ def corpus_word_domain(spark: SparkSession, folder: str) -> DataFrame:
     distinct = files.select(F.explode(whitespace_tokens(F.col("body"))).alias("word")).distinct()
     words = distinct.select(F.lit("corpus").alias("name"), "word", F.lit(0).cast("bigint").alias("line_no"))
     return DD.build_domains(words, 20, case_sensitive=True).select("idx", "word")
+
+
+def corpus_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every whitespace-separated word of all text files, one row per occurrence: ``(word)``."""
+    return read_table(spark, folder, "text_files").select(F.explode(whitespace_tokens(F.col("body"))).alias("word"))
+
+
+def dict_slice_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The slice of the lower-case English domain that each keypad code spans, from its first to its last spelling."""
+    codes = read_table(spark, folder, "keypad_codes").where(valid_code(F.col("code"), allow_empty=False))
+    lower, upper = spelling_bounds(F.col("code"))
+    requests = codes.select("code_id", lower.alias("lower_bound"), upper.alias("upper_bound"), F.length("code").alias("step"))
+    return slice_requests(_domain(spark, folder, "Englishwords_lower", 200, True), requests)
+
+
+def corpus_nearest_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each corpus word is in the English word list, and the entries just before and after it."""
+    words = DD.latest_words(_lines(spark, folder)).where((F.col("name") == "Englishwords") & (F.col("word") != ""))
+    return nearest_entries(corpus_words(spark, folder).distinct(), words)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.dictionaries import latest_words
-from logweave.operators.expand import (codes_spelling_words, combinations, expand_codes,
+from logweave.operators.expand import (codes_near_words, codes_spelling_words, combinations, expand_codes,
                                        pair_counts, rejected_codes)
 from logweave.session import read_table
 
@@ -49,6 +49,13 @@ def keypad_dictionary_words(spark: SparkSession, folder: str) -> DataFrame:
     return codes_spelling_words(codes, words).select("code_id", "code", "word")
 
 
+def keypad_near_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower-case English words that each code means if up to one character is wrong: ``(code_id, code, word, edits)``."""
+    codes = read_table(spark, folder, "keypad_codes").select("code_id", "code")
+    words = latest_words(read_table(spark, folder, "dict_lines")).where(F.col("name") == "Englishwords_lower")
+    return codes_near_words(codes, words)
+
+
 def frequent_item_sets(spark: SparkSession, folder: str, percent: int = 1) -> DataFrame:
     """Sets of two or more items that at least ``percent`` % of all baskets hold completely.
 
