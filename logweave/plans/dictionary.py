@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.text import whitespace_tokens
+from logweave.functions.text import double_quotes, whitespace_tokens
 from logweave.operators import dictionaries as DD
 from logweave.operators.domain_search import nearest_entries, slice_requests
 from logweave.operators.expand import spelling_bounds, valid_code
+from logweave.operators.stored_domains import moved_entries, read_domains, store_domains, update_domains
 from logweave.session import read_table, work_dir
 
 REGISTRY_COLUMNS = ["name", "code", "tag", "vtype", "case_flag"]
@@ -220,3 +221,13 @@ def corpus_nearest_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each corpus word is in the English word list, and the entries just before and after it."""
     words = DD.latest_words(_lines(spark, folder)).where((F.col("name") == "Englishwords") & (F.col("word") != ""))
     return nearest_entries(corpus_words(spark, folder).distinct(), words)
+
+
+def dict_domain_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored domains of the first load after an update by the second: ``(name, idx, word, old_idx)``."""
+    words = DD.list_words(_lines(spark, folder)).where(F.length("word") <= 200)
+    store = work_dir(spark, "stored-domains")
+    store_domains(words.where("load_id = 1"), store)
+    update_domains(spark, store, 1, words.where("load_id = 2"))
+    moved = moved_entries(read_domains(spark, store, 1), read_domains(spark, store, 2))
+    return moved.select("name", "idx", double_quotes(F.col("word")).alias("word"), "old_idx")

@@ -34,6 +34,7 @@ SQL_FILES: dict[str, str] = {
     "basket_pair_counts": "basket_pair_counts.sql",
     "expand_keypad_codes": "keypad_spellings.sql",
     "keypad_dictionary_words": "keypad_words.sql",
+    "dict_domain_update": "updated_domains.sql",
     "keypad_near_words": "keypad_near_words.sql",
     "dict_slice_requests": "slice_requests.sql",
     "corpus_nearest_entries": "nearest_entries.sql",

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.functions.text import whitespace_tokens
+from logweave.functions.timefmt import utc_date
+from logweave.operators.frequent_items import combine_summaries, frequent_items, summarise
 from logweave.operators.text import (register_lower_case_function, sum_by_key, tokenize,
                                      with_lower_case, word_count)
 from logweave.operators.ordering import with_position
@@ -132,3 +135,17 @@ def corpus_inverted_index(spark: SparkSession, folder: str) -> DataFrame:
      .agg(F.count(F.lit(1)).alias("count"), F.min("line_no").cast("long").alias("first_line")).write.parquet(path))
     postings = spark.read.parquet(path)
     return postings.join(postings.groupBy("word").agg(F.count(F.lit(1)).alias("files")), "word")
+
+
+def frequent_words_by_day(spark: SparkSession, folder: str, share: float = 0.001) -> DataFrame:
+    """Words that make up ``share`` of a day's text files, and of all files (null day), with bounds on their counts.
+
+    ``(day, word, lower_count, upper_count)``.  The days' summaries are stored, and the whole corpus is read from them.
+    """
+    files = read_table(spark, folder, "text_files")
+    words = files.select(utc_date(F.col("modified_at")).alias("day"), F.explode(whitespace_tokens(F.col("body"))).alias("word"))
+    stored = work_dir(spark, "word-summaries")
+    summarise(words, "word", ["day"]).write.parquet(stored)
+    days = spark.read.parquet(stored)
+    whole = combine_summaries(days).withColumn("day", F.lit(None).cast("date"))
+    return frequent_items(days.unionByName(whole), share, "word")
