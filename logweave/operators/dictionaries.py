@@ -154,40 +154,30 @@ def upsert_registry(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return incoming.select(*fields).withColumn("source", F.lit("incoming")).unionByName(kept)
 
 
-def changed_lists(current: DataFrame, incoming_lines: DataFrame, incoming: DataFrame,
-                  detect: str) -> DataFrame:
+def changed_lists(current: DataFrame, incoming: DataFrame, detect: str) -> DataFrame:
     """Names of the incoming lists whose words differ from the current ones.
 
     ``detect="count"`` compares word counts only (a list not yet stored has 0);
     ``detect="content"`` compares the multisets of words, ignoring line order.
     """
-    sent = incoming_lines.select(F.col("list_name").alias("name")).distinct()
-    if detect == "count":
-        new_n = sent.join(incoming.groupBy("name").agg(F.count(F.lit(1)).alias("_new")), "name", "left")
-        old_n = current.groupBy("name").agg(F.count(F.lit(1)).alias("_old"))
-        return new_n.join(old_n, "name", "left").where(
-            F.coalesce("_new", F.lit(0)) != F.coalesce("_old", F.lit(0))).select("name")
-    if detect == "content":
-        new_w = incoming.groupBy("name", "word").agg(F.count(F.lit(1)).alias("_new"))
-        old_w = current.join(sent, "name", "left_semi").groupBy("name", "word") \
-            .agg(F.count(F.lit(1)).alias("_old"))
-        diff = new_w.join(old_w, ["name", "word"], "full_outer").where(
-            ~F.coalesce("_new", F.lit(0)).eqNullSafe(F.coalesce("_old", F.lit(0)))).select("name").distinct()
-        empty_new = sent.join(incoming.select("name").distinct(), "name", "left_anti") \
-            .join(current.select("name").distinct(), "name", "left_semi")
-        return diff.unionByName(empty_new).distinct()
-    raise ValueError(f"unknown change test: {detect!r}")
+    keys = {"count": ["name"], "content": ["name", "word"]}.get(detect)
+    if keys is None:
+        raise ValueError(f"unknown change test: {detect!r}")
+    new = incoming.groupBy(*keys).agg(F.count(F.lit(1)).alias("_new"))
+    old = current.join(incoming.select("name").distinct(), "name", "left_semi").groupBy(*keys) \
+        .agg(F.count(F.lit(1)).alias("_old"))
+    return new.join(old, keys, "full_outer").where(~F.col("_new").eqNullSafe(F.col("_old"))).select("name").distinct()
 
 
 def refresh_words(current: DataFrame, incoming_lines: DataFrame, detect: str = "content") -> DataFrame:
     """Replace a stored list's words by an incoming load's words when the list changed.
 
     ``current`` is ``(name, line_no, word, from_load)``; ``incoming_lines`` are the raw
-    lines of one load.  Lists not in that load stay as they are.
+    lines of one load.  Lists that it has no words for stay as they are.
     """
     incoming = list_words(incoming_lines).select(
         "name", "line_no", "word", F.col("load_id").cast("int").alias("from_load"))
-    changed = changed_lists(current, incoming_lines, incoming, detect)
+    changed = changed_lists(current, incoming, detect)
     kept = current.join(changed, "name", "left_anti")
     fresh = incoming.join(changed, "name", "left_semi")
     return kept.unionByName(fresh)

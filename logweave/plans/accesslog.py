@@ -9,7 +9,7 @@ the seed, the row id and the field, so reruns and retries give equal lines.
 
 from __future__ import annotations
 
-import gzip
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,10 @@ from logweave.operators.dictionaries import (build_domain, latest_words, require
 from logweave.operators.weighted_draws import alias_table, draw_weighted
 from logweave.plans.dictionary import corpus_words
 from logweave.session import read_table, work_dir
-from logweave.sinks.kv import hadoop_fs, kv_line, part_files
+from logweave.sinks.joined import join_parts
+from logweave.sinks.kv import hadoop_fs, kv_line
 from logweave.sources.generate import generate_rows, valid_settings
+from logweave.sources.text import list_files, path_part
 
 DEFAULT_SEED = 42
 # The access-log format the generator ships with (36 tokens, nickname "combined").
@@ -184,50 +186,54 @@ def generate_lines(jobs: DataFrame, words: R.WordTable, remainder) -> DataFrame:
 LINE_COLUMNS = ("job_id", "row_id", "shard", "seq", "ts", "log_key", "log_line")
 
 
-def write_job_outputs(lines: DataFrame, jobs: DataFrame, folder: str, mode: str) -> None:
+def write_job_outputs(lines: DataFrame, jobs: DataFrame, folder: str, mode: str, rejected: DataFrame | None = None) -> None:
     """Write one key-sorted ``log_key TAB log_line`` file per job, named by its ``file_name``.
 
     Every job has the folder ``job_id=<id>``, whether its file is compressed
     (``compression = 'gzip'``) or not; a job without lines gets an empty file.
     ``mode`` is ``errorifexists`` (refuse an existing output), ``overwrite`` (replace
     the whole output folder) or ``replace_jobs`` (replace only the folders of the jobs
-    written, also when a job's codec has changed).
+    written, also when a job's codec or file name has changed).  ``rejected`` jobs are
+    listed in ``_rejected``.  A new output appears under its name only when it is
+    complete, so a run that stopped half-way can be repeated.
+
+    Lines are sorted over all jobs, so the lines of one large job are sorted and
+    written by many tasks; another task joins these parts into the job's file.
     """
     spark = lines.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions") or 200)
-    gz = F.coalesce(F.col("compression"), F.lit("none")) == "gzip"
-    prepared = lines.select("job_id", gz.alias("_gz"), "log_key", "row_id",
-                            kv_line(F.col("log_key"), F.col("log_line")).alias("value"))
     fs, root = hadoop_fs(spark, folder)
-    if mode == "errorifexists" and fs.exists(root):
+    new = mode == "errorifexists"
+    if new and fs.exists(root):
         raise FileExistsError(f"output folder already exists: {folder}")
+    made = f"{folder}.unfinished-{uuid.uuid4().hex}" if new else folder
+
+    # one marker file per job: Spark's overwrite then replaces the folders of all jobs, also of those without lines
+    jobs.select("job_id", F.lit("").alias("value")).write.partitionBy("job_id").mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic" if mode == "replace_jobs" else "static").text(made)
+    parts = work_dir(spark, "job-parts")
+    gz = F.coalesce(F.col("compression"), F.lit("none")) == "gzip"
+    order = ["job_id", "log_key", "row_id"]
+    n = int(spark.conf.get("spark.sql.shuffle.partitions") or 200)
+    prepared = lines.select(*order, gz.alias("_gz"), kv_line(F.col("log_key"), F.col("log_line")).alias("value"))
     for codec in (False, True):
-        ordered = prepared.where(F.col("_gz") == codec).repartition(n, "job_id") \
-            .sortWithinPartitions("job_id", "log_key", "row_id")
-        writer = ordered.select("job_id", "value").write.partitionBy("job_id")
-        if mode == "replace_jobs":
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        else:  # the second codec adds its jobs to the new folder
-            writer = writer.mode("append" if codec else mode).option("partitionOverwriteMode", "static")
-        writer.option("compression", "gzip" if codec else "none").text(folder)
-    names = jobs.select("job_id", gz.alias("gz"), F.coalesce("file_name", F.lit(DEFAULT_FILE_NAME)).alias("name"))
-    _name_job_files(spark, folder, names)
-
-
-def _name_job_files(spark: SparkSession, folder: str, names: DataFrame) -> None:
-    """Give each job's data file the job's file name, or make an empty file if it has no lines."""
-    jvm = spark.sparkContext._jvm
-    for row in names.toLocalIterator():
-        job_dir = f"{folder}/job_id={row['job_id']}"
-        fs, hdir = hadoop_fs(spark, job_dir)
-        target = jvm.org.apache.hadoop.fs.Path(f"{job_dir}/{row['name']}{'.gz' if row['gz'] else ''}")
-        written = part_files(spark, job_dir) if fs.exists(hdir) else []
-        for source in written:
-            fs.rename(jvm.org.apache.hadoop.fs.Path(source), target)
-        if not written:
-            out = fs.create(target, True)
-            out.write(bytearray(gzip.compress(b"", mtime=0) if row["gz"] else b""))
-            out.close()
+        prepared.where(F.col("_gz") == codec).repartitionByRange(n, *order).sortWithinPartitions(*order) \
+            .select("job_id", "value").write.partitionBy("job_id").option("compression", "gzip" if codec else "none") \
+            .text(f"{parts}/{'gzip' if codec else 'none'}")
+
+    def files_of_jobs(path: str, name: str) -> DataFrame:
+        found = list_files(spark, path, pathGlobFilter="part-*").select(
+            F.regexp_extract(path_part(F.col("path"), -2), r"^job_id=(-?\d+)$", 1).cast("bigint").alias("job_id"),
+            F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"))
+        return found.groupBy("job_id").agg(F.sort_array(F.collect_list("path")).alias(name))  # in the order of their lines
+
+    name = F.concat(F.coalesce("file_name", F.lit(DEFAULT_FILE_NAME)), F.when(gz, ".gz").otherwise(""))
+    targets = jobs.select("job_id", gz.alias("gz"), F.concat(F.lit(f"{made}/job_id="), "job_id", F.lit("/"), name).alias("target"))
+    join_parts(targets.join(files_of_jobs(parts, "parts"), "job_id", "left")
+               .join(files_of_jobs(made, "markers"), "job_id").repartition(n, "job_id"))
+    if rejected is not None:
+        rejected.write.mode("overwrite").json(f"{made}/_rejected")
+    if new and not fs.rename(hadoop_fs(spark, made)[1], root):
+        raise FileExistsError(f"output folder already exists: {folder}")
 
 
 def run_generation(spark: SparkSession, folder: str, remainder, out_folder: str, mode: str) -> DataFrame:
@@ -242,9 +248,8 @@ def run_generation(spark: SparkSession, folder: str, remainder, out_folder: str,
     lines = generate_lines(jobs, words, remainder)
     lines.select(*LINE_COLUMNS, "compression").write.parquet(staged)
     lines = spark.read.parquet(staged)
-    write_job_outputs(lines, planned.where(F.col("reason").isNull()), out_folder, mode)
-    planned.where(F.col("reason").isNotNull()).select("job_id", "reason") \
-        .write.mode("overwrite").json(f"{out_folder}/_rejected")
+    write_job_outputs(lines, planned.where(F.col("reason").isNull()), out_folder, mode,
+                      planned.where(F.col("reason").isNotNull()).select("job_id", "reason"))
     return lines.select(*LINE_COLUMNS)
 
 

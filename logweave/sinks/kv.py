@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.session import work_dir
+from logweave.sinks.joined import checksum_file, join_parts
 
 ROUTE_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -97,9 +98,9 @@ def write_single_file(df: DataFrame, folder: str, file_name: str, key: str = "ke
                       compression: str | None = None, mode: str = "overwrite", sep: str = "\t") -> str:
     """Merge all records into one file ``folder/file_name``, sorted by key (null keys first).
 
-    The records are sorted and written as ordered part files by many tasks.  Only
-    their bytes are then joined, in order, into the named file; joined gzip files are
-    a valid gzip file.  ``mode`` is ``overwrite`` or ``errorifexists``.
+    The records are sorted and written as ordered part files by many tasks.  One more
+    task joins their bytes, in order, into the named file; joined gzip files are a
+    valid gzip file.  ``mode`` is ``overwrite`` or ``errorifexists``.
     """
     spark = df.sparkSession
     lines = df.select(F.col(key).alias("_key"), kv_line(F.col(key), F.col(value), sep).alias("line")) \
@@ -108,27 +109,19 @@ def write_single_file(df: DataFrame, folder: str, file_name: str, key: str = "ke
     _writer(lines.orderBy(F.col("_key").asc_nulls_first()).drop("_key"), "errorifexists", compression).text(parts)
     suffix = ".gz" if compression == "gzip" and not file_name.endswith(".gz") else ""
     target = f"{folder}/{file_name}{suffix}"
-    join_files(spark, part_files(spark, parts), target, replace=mode == "overwrite")
+    join_files(spark, part_files(spark, parts), target, replace=mode == "overwrite", gz=compression == "gzip")
     fs, made = hadoop_fs(spark, parts)
     fs.delete(made, True)
     return target
 
 
-def join_files(spark: SparkSession, sources: list[str], target: str, replace: bool) -> None:
-    """Write the bytes of ``sources``, in their order, to ``target``."""
+def join_files(spark: SparkSession, sources: list[str], target: str, replace: bool, gz: bool = False) -> None:
+    """Write the bytes of ``sources``, in their order, to ``target``; only their names pass through the driver."""
     fs, path = hadoop_fs(spark, target)
-    copy = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes
-    out = fs.create(path, replace)
-    try:
-        for source in sources:
-            source_fs, source_path = hadoop_fs(spark, source)
-            part = source_fs.open(source_path)
-            try:
-                copy(part, out, 1 << 16, False)
-            finally:
-                part.close()
-    finally:
-        out.close()
+    fs.create(path, replace).close()  # refuses an existing file, or empties it together with its checksum
+    file = spark.createDataFrame([(target, sources, gz, [checksum_file(target)])],
+                                 "target string, parts array<string>, gz boolean, markers array<string>")
+    join_parts(file)
 
 
 def spark_of(df: DataFrame) -> SparkSession:

@@ -74,3 +74,12 @@ def test_upsert_never_deletes(spark):
     incoming = spark.createDataFrame([("B", "c2", "t2", "Integer", "TRUE"), ("C", "c", "t", "String", "false")], schema)
     got = {r["name"]: (r["code"], r["source"]) for r in DD.upsert_registry(current, incoming).collect()}
     assert got == {"A": ("c", "current"), "B": ("c2", "incoming"), "C": ("c", "incoming")}
+
+
+@pytest.mark.parametrize("detect", ["count", "content"])
+def test_a_list_sent_without_words_keeps_its_words(spark, detect):
+    stored = spark.createDataFrame([("a", 1, "x", 1), ("b", 1, "y", 1)], "name string, line_no long, word string, from_load int")
+    sent = spark.createDataFrame([(2, "a", 1, ""), (2, "b", 1, "z"), (2, "b", 2, "z")],
+                                 "load_id int, list_name string, line_no long, raw_line string")
+    found = sorted(map(tuple, DD.refresh_words(stored, sent, detect).collect()))
+    assert found == [("a", 1, "x", 1), ("b", 1, "z", 2), ("b", 2, "z", 2)]

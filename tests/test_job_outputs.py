@@ -1,5 +1,7 @@
 """Files of generation jobs, opened and compared with the returned lines."""
 
+from pathlib import Path
+
 import pytest
 
 from logweave.plans import accesslog
@@ -38,6 +40,46 @@ def test_one_named_file_per_job_and_codec_changes(spark, jobs):
         accesslog.write_job_outputs(lines_for(spark, again), again, out, "errorifexists")
 
 
+def test_replaced_jobs_leave_no_file_behind(spark, jobs):
+    out = work_dir(spark, "jobs-test")
+    first = jobs(job(1, 3, None, "a.log"), job(2, 1, None, "a.log"))
+    accesslog.write_job_outputs(lines_for(spark, first), first, out, "replace_jobs")
+    again = jobs(job(1, 0, None, "b.log"))
+    accesslog.write_job_outputs(lines_for(spark, again), again, out, "replace_jobs")
+    held = sorted(p.relative_to(local(out)).as_posix() for p in local(out).rglob("*.log*"))
+    assert held == ["job_id=1/b.log", "job_id=2/a.log"]
+    accesslog.write_job_outputs(lines_for(spark, again), again, out, "overwrite")
+    assert [p.name for p in local(out).rglob("*.log*")] == ["b.log"]
+
+
+def local(path: str) -> Path:
+    return Path(path.removeprefix("file:"))
+
+
+def test_a_stopped_run_can_be_repeated(spark, jobs, monkeypatch):
+    out = work_dir(spark, "jobs-test")
+    one = jobs(job(1, 3, None, "a.log"), job(2, 2, "gzip", "b"))
+    with monkeypatch.context() as patch:
+        patch.setattr(accesslog, "join_parts", lambda files: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            accesslog.write_job_outputs(lines_for(spark, one), one, out, "errorifexists")
+    assert not local(out).exists()
+    accesslog.write_job_outputs(lines_for(spark, one), one, out, "errorifexists")
+    assert spark.read.text(out).count() == 5
+
+
+def test_a_large_job_is_sorted_by_many_tasks(spark, jobs, monkeypatch):
+    joined = []
+    write = accesslog.join_parts
+    monkeypatch.setattr(accesslog, "join_parts", lambda files: (joined.extend(files.collect()), write(files)))
+    out = work_dir(spark, "jobs-test")
+    large = jobs(job(7, 800, None, "large.log"), job(8, 1, None, "small.log"))
+    accesslog.write_job_outputs(lines_for(spark, large), large, out, "errorifexists")
+    assert len({r.job_id: r.parts for r in joined}[7]) >= 4
+    written = [r.value for r in spark.read.text(f"{out}/job_id=7/large.log").collect()]
+    assert written == sorted((f"k{100 + i}\tline {i}" for i in range(1, 801)), key=lambda line: line.split("\t")[0])
+
+
 def test_shipped_workload_writes_its_file(spark, small_dir):
     out = work_dir(spark, "shipped-test")
     rows = accesslog.generate_shipped_workload(spark, small_dir, out).collect()
