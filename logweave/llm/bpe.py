@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -315,9 +315,9 @@ def round_trip(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_co
             .withColumnRenamed("_id", id_col))
 
 
-def digests(coded: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def digests(coded: DataFrame, id_col: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
     """Number of ids, SHA-256 of the ids as little-endian 32-bit integers, and SHA-256 of the decoded text."""
-    return coded.select(id_col, F.size("ids").cast("long").alias("n_tokens"),
+    return coded.select(id_col, *keep, F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -70,7 +70,8 @@ def mix(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", source_col: s
         seed: int = 0, copy_col: str | None = "copy_no") -> DataFrame:
     """Repeat every document by its source's rate and shuffle all copies globally.
 
-    The result has the columns of ``docs`` and, unless ``copy_col`` is None, the number of the copy from 1.
+    The result has the columns of ``docs`` and, unless ``copy_col`` is None, the number of the copy from 1, which
+    replaces a column of that name.
     Rows with equal ids are repeated equally often.  Null ids and null sources count as values.  Documents
     of a source without a rate are left out.  An empty table stays empty.
     """
@@ -92,7 +93,7 @@ def mix(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id", source_col: s
              .select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
              .withColumn("_place", place)
              .repartition("_place").sortWithinPartitions("_place"))
-    columns = [F.col("_row")[c].alias(c) for c in docs.columns]
+    columns = [F.col("_row")[c].alias(c) for c in docs.columns if c != copy_col]
     return mixed.select(*columns, *([F.col("_copy").alias(copy_col)] if copy_col else []))
 
 

@@ -44,8 +44,8 @@ def interleave(rows: DataFrame, id_col: str, source_col: str, shards: int = SHAR
 
     Shard sizes differ by one row at most.  The counts of a source in two shards differ by fewer rows than there
     are sources.  Null sources form a source of their own; null and repeated ids keep their rows, in an
-    arbitrary order among equal ids.  An empty table stays empty.  Columns of ``rows`` keep their names;
-    they should be few and narrow, since every row is shuffled twice.
+    arbitrary order among equal ids.  An empty table stays empty.  Columns of ``rows`` keep their names, except
+    that ``shard`` and ``slot`` are replaced; they should be few and narrow, since every row is shuffled twice.
     """
     total = rows.count()
     slices = math.isqrt(total) + 1  # as many slices as rows in each, so that neither grows large
@@ -62,7 +62,7 @@ def interleave(rows: DataFrame, id_col: str, source_col: str, shards: int = SHAR
     shard = F.floor(place * shards / F.lit(max(total, 1)))
     first = F.ceil(F.col("_shard") * F.lit(total) / shards)
     return (ordered.select("_row", place.alias("_place"), shard.alias("_shard"))
-            .select("_row.*", F.col("_shard").cast("int").alias("shard"),
+            .select(*[F.col("_row")[c].alias(c) for c in rows.columns if c not in ("shard", "slot")], F.col("_shard").cast("int").alias("shard"),
                     (F.col("_place") - first).cast("long").alias("slot")))
 
 
