@@ -7,7 +7,7 @@ the shared checkpoint folder and read again, so a failure costs one stage at mos
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.llm import bpe, language, mixing, neardup, passages
@@ -15,40 +15,63 @@ from logweave.session import read_table, work_dir
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents whose text has a recognisable language, and fill in missing languages."""
-    others = [name for name in docs.columns if name != "doc_id"]
-    found = language.identify(docs, language.fit_on_documents(docs), keep=others)
+    """Keep the documents whose text has a recognisable language, and fill in missing languages.
+
+    Null and empty texts go.  Null and repeated ids keep their rows, as do equal rows, and all other columns stay.
+    """
+    rest = [name for name in docs.columns if name not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(*[F.col(f"`{name}`") for name in rest]).alias("_rest"))
+    found = language.identify(packed, language.fit_on_documents(docs), keep=["text", "_rest"])
+    filled = {"doc_id": F.col("doc_id"), "text": F.col("text")} | {name: F.col("_rest")[name] for name in rest}
+    filled["lang"] = F.coalesce(filled["lang"], "lang_pred")
     return (found.where(F.col("lang_pred") != language.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+            .select(*[filled[name].alias(name) for name in docs.columns]))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near-duplicates."""
+    """Keep one document, that with the smallest id, of each group of near-duplicates.
+
+    Rows with equal ids count as copies of one document: the one whose text sorts first stays.  Rows without an id
+    go, since nothing tells them apart.
+    """
     kept = neardup.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    copies = Window.partitionBy("doc_id").orderBy("text")
+    return (docs.join(kept, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+            .select(*docs.columns))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out passages that occur earlier in the corpus; documents that consist of nothing else go.
 
-    A cut can split a character at its edge; the rest of such a character is removed too.
+    A cut can split a character at its edge; the rest of such a character is removed too.  Ids are unique here, as
+    the stage before leaves them.  ``n_chars`` is counted anew; other columns stay.
     """
     cut = passages.remove_repeats(docs).select("doc_id", "kept", (F.size("removed") > 0).alias("was_cut"))
-    whole = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("was_cut"), F.regexp_replace(whole, "�", "")).otherwise(whole)
-    cleaned = cut.select("doc_id", text.alias("text"), "was_cut").where("not was_cut or text != ''").drop("was_cut")
-    return (docs.drop("text").join(cleaned, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
-            .select(*docs.columns))
+    # split characters become U+FFFD; those that the text had itself are set aside meanwhile
+    split, own = F.lit("\ufffd"), F.lit("\ufdd0")
+    whole = F.make_valid_utf8(F.replace(F.col("kept").cast("string"), split, own))
+    text = F.replace(F.replace(whole, split, F.lit("")), own, split)
+    cleaned = cut.select("doc_id", text.alias("text"), "was_cut").where("not was_cut or text != ''").select("doc_id", "text")
+    others = docs.select(*[F.col(f"`{name}`") for name in docs.columns if name not in ("text", "n_chars")])
+    return (others.join(cleaned, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+            .select(*[F.col(f"`{name}`") for name in docs.columns]))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents so that sources get their target weights, in a global random order."""
+    """Repeat documents so that sources get their target weights, in a global random order.
+
+    A null source counts as a source of its own.  Copies are equal rows, so ids repeat from here on.
+    """
     return mixing.mix(docs, mixing.repetition_rates(docs), copy_col=None)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token counts and digests of every document's ids and decoded text."""
-    return bpe.digests(bpe.round_trip(docs, bpe.vocabulary_text()))
+    """The token ids of every document, with their number and digests of the ids and of the decoded text.
+
+    Copies of a document have a row each.  Other columns are left out.
+    """
+    coded = bpe.round_trip(docs, bpe.vocabulary_text())
+    return bpe.digests(coded, keep=["ids"])
 
 
 STAGES = [
