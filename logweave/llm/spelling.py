@@ -105,7 +105,8 @@ def near_words(words: DataFrame, folder: str) -> DataFrame:
     # letters are few: at most 90 * 90 different bigrams
     frequencies = {r["gram"]: r["count"] for r in grams.groupBy("gram").count().collect()}
     _texts(words, frequencies).write.partitionBy("seeks").parquet(f"{folder}/texts")
-    held, seeking = (spark.read.parquet(f"{folder}/texts/seeks={kind}") for kind in ("false", "true"))
+    fields = "word string, n bigint, letters bigint, text bigint, seeks boolean"  # a folder without words tells none
+    held, seeking = (spark.read.schema(fields).parquet(f"{folder}/texts").where(F.col("seeks") == kind) for kind in (False, True))
     seeking = seeking.select("text", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("letters").alias("other_letters"))
     few_letters_differ = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2  # cheap, and drops most
     one_edit = F.levenshtein("word", "other", 1) == 1
