@@ -95,3 +95,13 @@ def test_rejected_jobs_lie_beside_the_output(spark, small_dir):
     rejected = {(r.job_id, r.reason) for r in spark.read.json(f"{out}/_rejected").collect()}
     assert rejected == {(r.job_id, r.reason) for r in accesslog.rejected_jobs(spark, small_dir).collect()} != set()
     assert not {r.job_id for r in lines.select("job_id").distinct().collect()} & {job for job, _ in rejected}
+
+
+def test_folders_of_many_jobs_are_made_by_many_tasks(spark, jobs, monkeypatch):
+    joined = []
+    write = accesslog.join_parts
+    monkeypatch.setattr(accesslog, "join_parts", lambda files: (joined.extend(files.collect()), write(files)))
+    many = jobs(*[job(n, n % 2, None, None) for n in range(40)]).coalesce(1)
+    accesslog.write_job_outputs(lines_for(spark, many), many, work_dir(spark, "jobs-test"), "errorifexists")
+    tasks = {Path(marker).name.split("-")[1] for r in joined for marker in r.markers}
+    assert len(joined) == 40 and len(tasks) >= 4
