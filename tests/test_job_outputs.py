@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from logweave.plans import accesslog
 from logweave.session import work_dir
@@ -105,3 +106,12 @@ def test_folders_of_many_jobs_are_made_by_many_tasks(spark, jobs, monkeypatch):
     accesslog.write_job_outputs(lines_for(spark, many), many, work_dir(spark, "jobs-test"), "errorifexists")
     tasks = {Path(marker).name.split("-")[1] for r in joined for marker in r.markers}
     assert len(joined) == 40 and len(tasks) >= 4
+
+
+def test_files_of_many_jobs_are_joined_by_many_tasks(spark, jobs, monkeypatch):
+    tasks = []
+    write = accesslog.join_parts
+    monkeypatch.setattr(accesslog, "join_parts", lambda files: (tasks.extend(files.select(F.spark_partition_id()).distinct().collect()), write(files)))
+    many = jobs(*[job(n, 2, None, None) for n in range(40)])
+    accesslog.write_job_outputs(lines_for(spark, many), many, work_dir(spark, "jobs-test"), "errorifexists")
+    assert len(tasks) >= 4
